@@ -146,6 +146,8 @@ def _page_rows(batches: Iterator[pd.DataFrame], tag: str, with_href: bool) -> It
                 positions.append(pos)
                 hrefs.append(attrs.get("href"))
                 texts.append(text)
+        if not urls:
+            continue
         columns = {"url": urls, "pos": pd.array(positions, dtype="int32")}
         if with_href:
             columns["href"] = pd.array(hrefs, dtype=object)

@@ -71,3 +71,9 @@ lines AS (
   WHERE e.claim_eligible = 'Eligible'
     AND d.date_day BETWEEN CAST(params.as_of - INTERVAL 120 DAY AS DATE) AND params.as_of
 )"""
+
+
+# DuckDB expressions for the default parameters of the backfill and restatement SQL.
+FIRST_OF_LATEST_MONTH_SQL = f"CAST(date_trunc('month', {LATEST_RECEIVED_DAY_SQL}) AS DATE)"
+DEFAULT_FIRST_CUTOFF_SQL = f"CAST(CAST({LATEST_RECEIVED_DAY_SQL} AS DATE) + INTERVAL 1 DAY AS TIMESTAMP)"
+DEFAULT_SECOND_CUTOFF_SQL = f"CAST(CAST({LATEST_RECEIVED_DAY_SQL} AS DATE) + INTERVAL 31 DAY AS TIMESTAMP)"

@@ -21,10 +21,12 @@ from __future__ import annotations
 
 import codecs
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 # Elements that never hold content, so they open nothing.
@@ -178,3 +180,8 @@ def extract_links(pages: DataFrame) -> DataFrame:
     return pages.select("url", "body", "content_type").mapInPandas(
         _link_rows, "url string, pos int, href string, text string"
     )
+
+
+# The functions above run in Python workers, which need not have this package
+# installed: their code travels with each task instead of being imported there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

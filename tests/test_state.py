@@ -126,3 +126,17 @@ def test_store_replace_matches_null_keys(spark):
     store.replace_rows(spark.createDataFrame([(None, 5)], schema), "1")
     assert {tuple(r) for r in store.read().collect()} == {("a", 1), (None, 5)}
     assert store.tokens() == {"0", "1"}
+
+
+def test_page_store_upserts_to_the_latest_response(spark, sf001):
+    from volumewatch.sources.warehouse import read_fetch_log
+
+    log = read_fetch_log(spark, sf001)
+    store = ranking.page_store(spark, fresh("vw-pages-"))
+    parts = log.withColumn("_part", F.ntile(3).over(Window.orderBy(F.desc("requested_at"))))
+    for i in (1, 2, 3):
+        ranking.upsert_page_store(store, parts.where(F.col("_part") == i).drop("_part"), f"batch-{i}")
+    ranking.upsert_page_store(store, parts.where(F.col("_part") == 1).drop("_part"), "batch-1")
+    want = ranking.latest_response_per_url(spark, sf001)
+    got = store.read().select(*want.columns)
+    assert normalise(got.collect()) == normalise(want.collect())

@@ -12,8 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from volumewatch import schemas
 from volumewatch.operators import html, pages, ranking
+from volumewatch.sources.store import Commit, KeyedStore
 from volumewatch.sources.warehouse import read_fetch_log
 
 # The crawl's site layout: list pages live under the first prefix; a name's
@@ -39,6 +42,44 @@ def latest_response_per_url(spark: SparkSession, location: str) -> DataFrame:
     return _latest(spark, location)
 
 
+PAGE_STORE_SCHEMA = T.StructType(
+    list(schemas.HTTP_RESPONSES.fields)
+    + [T.StructField("attempts", T.LongType()), T.StructField("good", T.BooleanType())]
+)
+
+
+def page_store(spark: SparkSession, root: str) -> KeyedStore:
+    """The page store: the latest response per URL, as kept by ``upsert_page_store``."""
+    return KeyedStore(spark, root, PAGE_STORE_SCHEMA, ["url"])
+
+
+def upsert_page_store(store: KeyedStore, responses: DataFrame, token: str) -> Commit:
+    """Merge a batch of fetch-log rows into the page store.
+
+    Per URL the request with the greatest ``(requested_at, response_id)`` wins,
+    whichever batch brought it, and attempts add up. A batch whose ``token`` is
+    already committed is skipped, so a retried merge counts nothing twice.
+    """
+    if token in store.tokens():
+        return store.head()
+    base = store.head()
+    fields = ["requested_at", "response_id", "status", "content_type", "body", "error"]
+    merged = (
+        store.read(base)
+        .select("url", *fields, "attempts")
+        .unionByName(pages.latest_responses(responses).select("url", *fields, "attempts"))
+        .groupBy("url")
+        .agg(F.max(F.struct(*fields)).alias("r"), F.sum("attempts").alias("attempts"))
+        .select(
+            "url",
+            *[F.col(f"r.{c}").alias(c) for c in fields],
+            F.col("attempts").cast("bigint").alias("attempts"),
+        )
+        .withColumn("good", pages.good_response(F.col("status"), F.col("content_type")))
+    )
+    return store.write(merged, token, base)
+
+
 def _usable_list_pages(latest: DataFrame, prefix: str) -> DataFrame:
     return pages.require_usable(pages.under(latest, prefix))
 

@@ -59,7 +59,7 @@ def upsert_monthly_totals(wh: Warehouse, store: KeyedStore, cutoff) -> Commit:
         loaded = loaded & (F.col("loaded_at") > F.lit(previous))
     fresh = wh.with_fact(wh.fact_claim.where(loaded))
     delta = monthly_totals_of(star.weighted_lines(fresh))
-    return store.add_rows(delta, SUMMED, cutoff.isoformat())
+    return store.add_rows(delta, SUMMED, cutoff.isoformat(), base=head)
 
 
 def stored_totals(store: KeyedStore) -> DataFrame:

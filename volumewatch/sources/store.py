@@ -79,17 +79,17 @@ class KeyedStore:
             cond = cond & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
         return cond
 
-    def replace_rows(self, updates: DataFrame, token: str | None) -> Commit:
+    def replace_rows(self, updates: DataFrame, token: str | None, base: Commit | None = None) -> Commit:
         """Upsert: rows of ``updates`` replace the stored rows with the same key
         (NULL keys match NULL); other stored rows stay."""
-        base = self.head()
+        base = base or self.head()
         current = self.read(base)
         kept = current.alias("s").join(updates.alias("u"), self._key_match("s", "u"), "left_anti")
         return self.write(kept.unionByName(updates.select(*self.schema.fieldNames())), token, base)
 
-    def add_rows(self, deltas: DataFrame, sums: list[str], token: str | None) -> Commit:
+    def add_rows(self, deltas: DataFrame, sums: list[str], token: str | None, base: Commit | None = None) -> Commit:
         """Merge additive totals: stored and new rows with the same key are summed."""
-        base = self.head()
+        base = base or self.head()
         merged = (
             self.read(base)
             .unionByName(deltas.select(*self.schema.fieldNames()))
@@ -98,10 +98,12 @@ class KeyedStore:
         )
         return self.write(merged, token, base)
 
-    def keep_latest(self, updates: DataFrame, order: list[str], token: str | None) -> Commit:
+    def keep_latest(
+        self, updates: DataFrame, order: list[str], token: str | None, base: Commit | None = None
+    ) -> Commit:
         """Upsert where, per key, the row greatest by ``order`` wins, whichever run
         delivered it; replaying a batch changes nothing."""
-        base = self.head()
+        base = base or self.head()
         others = [c for c in self.schema.fieldNames() if c not in self.keys]
         ranked = F.max(F.struct(*order, *[c for c in others if c not in order])).alias("r")
         merged = (

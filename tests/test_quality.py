@@ -12,6 +12,8 @@ CASES = [
     (quality.dropped_claims_audit, quality.DROPPED_CLAIMS_AUDIT_SQL),
     (quality.repeated_dimension_keys, quality.REPEATED_DIMENSION_KEYS_SQL),
     (quality.repeated_claim_lines, quality.REPEATED_CLAIM_LINES_SQL),
+    (quality.load_delay_profile, quality.LOAD_DELAY_PROFILE_SQL),
+    (quality.parent_spelling_variants, quality.PARENT_SPELLING_VARIANTS_SQL),
 ]
 
 

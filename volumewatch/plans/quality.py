@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volumewatch.functions.products import fold
 from volumewatch.operators import star
 from volumewatch.schemas import DIMENSION_KEYS, FACT_CLAIM
 from volumewatch.sources.warehouse import scan_tables
@@ -167,3 +168,71 @@ SELECT claim_id, CAST(count(*) AS BIGINT) AS copies,
          AS identical,
        min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
 FROM fact_claim GROUP BY claim_id HAVING count(*) >= 2"""
+
+
+def load_delay_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Per received month, how many joined claim lines loaded within 7, 30 and 90
+    days of their received day, later, or before it.
+
+    Late lines restate past months and make the current month's run rate read low;
+    this profile tells how much of a month is still to come. Lines are counted as the
+    star join counts them (a repeated dimension key counts twice).
+    """
+    lines = star.weighted_lines(scan_tables(spark, location), eligible=None, with_loaded_at=True)
+    delay = F.datediff(F.to_date("loaded_at"), F.col("date_day"))
+    w = F.col("weight")
+
+    def lines_where(cond):
+        return F.coalesce(F.sum(F.when(cond, w)), F.lit(0)).cast("bigint")
+
+    return lines.groupBy("month_id").agg(
+        F.sum(w).cast("bigint").alias("lines"),
+        lines_where(delay < 0).alias("loaded_before_received"),
+        lines_where(delay.between(0, 7)).alias("within_7_days"),
+        lines_where(delay.between(8, 30)).alias("within_30_days"),
+        lines_where(delay.between(31, 90)).alias("within_90_days"),
+        lines_where(delay > 90).alias("later"),
+        F.max(delay).alias("max_delay_days"),
+    )
+
+
+def parent_spelling_variants(spark: SparkSession, location: str) -> DataFrame:
+    """Client parent names that differ only in case or trailing blanks: one row per
+    folded name with two or more spellings, its spellings and accounts.
+
+    The exact monitor reports each spelling as its own series, the warehouse-collation
+    monitor as one; this lists where the two disagree.
+    """
+    clients = scan_tables(spark, location).dim("dim_client").where(
+        F.col("client_parent_name_short").isNotNull()
+    )
+    grouped = clients.groupBy(fold(F.col("client_parent_name_short")).alias("client_fold")).agg(
+        F.array_sort(F.collect_set("client_parent_name_short")).alias("spellings"),
+        F.count_distinct("dimclientkey").alias("accounts"),
+    )
+    return grouped.where(F.size("spellings") >= 2).select(
+        "client_fold", F.size("spellings").alias("variants"), "spellings", "accounts"
+    )
+
+
+# Reference SQL (DuckDB): load delays per received month.
+LOAD_DELAY_PROFILE_SQL = """
+WITH lines AS (""" + CONFORMED_CLAIM_LINES_SQL + """),
+d AS (SELECT month_id, CAST(loaded_at AS DATE) - date_day AS delay FROM lines)
+SELECT month_id, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE delay < 0) AS BIGINT) AS loaded_before_received,
+       CAST(count(*) FILTER (WHERE delay BETWEEN 0 AND 7) AS BIGINT) AS within_7_days,
+       CAST(count(*) FILTER (WHERE delay BETWEEN 8 AND 30) AS BIGINT) AS within_30_days,
+       CAST(count(*) FILTER (WHERE delay BETWEEN 31 AND 90) AS BIGINT) AS within_90_days,
+       CAST(count(*) FILTER (WHERE delay > 90) AS BIGINT) AS later,
+       CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM d GROUP BY month_id"""
+
+# Reference SQL (DuckDB): parent spellings that fold together.
+PARENT_SPELLING_VARIANTS_SQL = """
+SELECT rtrim(lower(client_parent_name_short), ' ') AS client_fold,
+       CAST(count(DISTINCT client_parent_name_short) AS INTEGER) AS variants,
+       list_sort(list_distinct(list(client_parent_name_short))) AS spellings,
+       CAST(count(DISTINCT dimclientkey) AS BIGINT) AS accounts
+FROM dim_client WHERE client_parent_name_short IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT client_parent_name_short) >= 2"""

@@ -13,10 +13,11 @@ Two shapes are offered:
   reduced to ``key, column -> copies``.
 
 A NULL key or a key with no dimension row drops the fact row in both shapes (inner
-joins). Join strategy is left to Spark: the small dimensions fall under the
-broadcast size threshold that Catalyst checks against its size estimate, larger ones
-get a shuffle join, and adaptive execution re-plans and splits skewed partitions at
-run time.
+joins). The fixed-size dimensions fall under the broadcast size threshold that
+Catalyst checks against its size estimate. The client and provider key tables, which
+grow with the data, are broadcast when a row count proves them small; beyond that
+bound they get a shuffle join, where adaptive execution splits a skewed partition
+(one client may hold a third of all lines) at run time.
 """
 
 from __future__ import annotations
@@ -59,6 +60,19 @@ CONFORMED_COLUMNS = (
     "allowed",
 )
 
+# Dimensions whose row count grows with the data. Their key tables are broadcast only
+# when a row count proves them small; otherwise Spark's shuffle join (with adaptive
+# skew splitting) joins them.
+GROWING_DIMENSIONS = ("dim_client", "dim_provider")
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows (checked by
+    counting at most ``max_rows + 1``), else unchanged."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 # The dimensions that only filter and multiply the weighted lines.
 WEIGHT_ONLY_DIMENSIONS = (
     "dim_discount_method",
@@ -124,6 +138,7 @@ def weighted_lines(
     product: Callable[[Column], Column] | None = None,
     with_week: bool = False,
     with_loaded_at: bool = False,
+    broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Each joined fact row once, with the columns the volume reports group by.
 
@@ -133,6 +148,8 @@ def weighted_lines(
     received day, both ends inclusive; the matching date-key range is also pushed
     into the fact scan so Parquet row groups outside it are skipped. ``client`` and
     ``product`` optionally transform the series columns (to fold spellings).
+    ``broadcast_max_rows`` bounds the client and provider key tables that are
+    broadcast (None leaves the choice to Spark, as for a streaming fact).
     """
     fact = wh.fact_claim
     calendar = wh.dim("dim_date")
@@ -174,6 +191,8 @@ def weighted_lines(
         copies = _copies(wh.dim(name), dim_key, columns, where).withColumnRenamed(
             dim_key, fact_key
         ).withColumnRenamed("copies", f"_copies{step}")
+        if name in GROWING_DIMENSIONS and broadcast_max_rows:
+            copies = broadcast_if_bounded(copies, broadcast_max_rows)
         lines = lines.join(copies, fact_key, "inner")
         weight = weight * F.col(f"_copies{step}")
         step += 1

@@ -7,25 +7,37 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from volumewatch.functions.dates import as_date
+from volumewatch.operators.star import date_key_bounds
 from volumewatch.sources.warehouse import Warehouse
 
 DEFAULT_THRESHOLD = 0.25
 
 
+# Look-back windows (days) probed for the latest received day before a full scan.
+LATEST_DAY_PROBES = (7, 400)
+
+
 def latest_received_day(wh: Warehouse) -> dt.date | None:
     """The most recent received day, not after today, that has claim lines.
 
-    One pass over the fact table's date key, joined to the calendar; on a warehouse
-    loaded through today this is today.
+    Recent windows are probed first, with their date-key range pushed into the fact
+    scan so only recent row groups are read; the whole key column is read only when
+    nothing was received in the last ``LATEST_DAY_PROBES[-1]`` days.
     """
-    calendar = wh.dim("dim_date").where(F.col("date_day") <= F.current_date())
-    row = (
-        wh.fact_claim.select(F.col("dimdatereceivedkey").alias("dimdatekey"))
-        .join(calendar.select("dimdatekey", "date_day"), "dimdatekey")
-        .agg(F.max("date_day").alias("day"))
-        .first()
-    )
-    return row["day"]
+    today = dt.date.today()
+    calendar = wh.dim("dim_date").where(F.col("date_day") <= F.lit(today)).select("dimdatekey", "date_day")
+    for days in (*LATEST_DAY_PROBES, None):
+        window = calendar if days is None else calendar.where(F.col("date_day") > F.lit(today - dt.timedelta(days=days)))
+        keys = wh.fact_claim.select(F.col("dimdatereceivedkey").alias("dimdatekey"))
+        if days is not None:
+            lo, hi = date_key_bounds(window)
+            if lo is None:
+                continue
+            keys = keys.where(F.col("dimdatekey").between(lo, hi))
+        day = keys.join(window, "dimdatekey").agg(F.max("date_day").alias("day")).first()["day"]
+        if day is not None:
+            return day
+    return None
 
 
 def resolve_as_of(wh: Warehouse, as_of) -> dt.date:

@@ -67,12 +67,6 @@ GROWING_DIMENSIONS = ("dim_client", "dim_provider")
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows (checked by
-    counting at most ``max_rows + 1``), else unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 # The dimensions that only filter and multiply the weighted lines.
 WEIGHT_ONLY_DIMENSIONS = (
     "dim_discount_method",
@@ -163,6 +157,13 @@ def weighted_lines(
             fact = fact.where(F.lit(False))
         else:
             fact = fact.where(F.col("dimdatereceivedkey").between(lo, hi))
+    # A dimension's row count bounds its key table; Parquet answers it from file
+    # footers without reading data.
+    broadcastable = (
+        {n for n in GROWING_DIMENSIONS if wh.dim(n).count() <= broadcast_max_rows}
+        if broadcast_max_rows
+        else set()
+    )
 
     date_columns = {"date_day": F.col("date_day"), "month_id": F.col("date_month_id")}
     if with_week:
@@ -191,8 +192,8 @@ def weighted_lines(
         copies = _copies(wh.dim(name), dim_key, columns, where).withColumnRenamed(
             dim_key, fact_key
         ).withColumnRenamed("copies", f"_copies{step}")
-        if name in GROWING_DIMENSIONS and broadcast_max_rows:
-            copies = broadcast_if_bounded(copies, broadcast_max_rows)
+        if name in broadcastable:
+            copies = F.broadcast(copies)
         lines = lines.join(copies, fact_key, "inner")
         weight = weight * F.col(f"_copies{step}")
         step += 1

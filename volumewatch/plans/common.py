@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from volumewatch.functions.dates import as_date
-from volumewatch.operators.star import date_key_bounds
 from volumewatch.sources.warehouse import Warehouse
 
 DEFAULT_THRESHOLD = 0.25
@@ -26,14 +26,22 @@ def latest_received_day(wh: Warehouse) -> dt.date | None:
     """
     today = dt.date.today()
     calendar = wh.dim("dim_date").where(F.col("date_day") <= F.lit(today)).select("dimdatekey", "date_day")
+
+    def recent(days: int) -> Column:
+        return F.col("date_day") > F.lit(today - dt.timedelta(days=days))
+
+    bounds = calendar.agg(
+        *[F.min(F.when(recent(d), F.col("dimdatekey"))).alias(f"lo{d}") for d in LATEST_DAY_PROBES],
+        *[F.max(F.when(recent(d), F.col("dimdatekey"))).alias(f"hi{d}") for d in LATEST_DAY_PROBES],
+    ).first()
     for days in (*LATEST_DAY_PROBES, None):
-        window = calendar if days is None else calendar.where(F.col("date_day") > F.lit(today - dt.timedelta(days=days)))
         keys = wh.fact_claim.select(F.col("dimdatereceivedkey").alias("dimdatekey"))
+        window = calendar
         if days is not None:
-            lo, hi = date_key_bounds(window)
-            if lo is None:
+            if bounds[f"lo{days}"] is None:
                 continue
-            keys = keys.where(F.col("dimdatekey").between(lo, hi))
+            keys = keys.where(F.col("dimdatekey").between(bounds[f"lo{days}"], bounds[f"hi{days}"]))
+            window = calendar.where(recent(days))
         day = keys.join(window, "dimdatekey").agg(F.max("date_day").alias("day")).first()["day"]
         if day is not None:
             return day

@@ -160,7 +160,7 @@ def weighted_lines(
     # A dimension's row count bounds its key table; Parquet answers it from file
     # footers without reading data.
     broadcastable = (
-        {n for n in GROWING_DIMENSIONS if wh.dim(n).count() <= broadcast_max_rows}
+        {n for n in GROWING_DIMENSIONS if wh.dim_rows(n) <= broadcast_max_rows}
         if broadcast_max_rows
         else set()
     )

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from volumewatch import schemas
 from volumewatch.operators import html, pages, ranking
+from volumewatch.session import reliable_checkpoint
 from volumewatch.sources.store import Commit, KeyedStore
 from volumewatch.sources.warehouse import read_fetch_log
 
@@ -135,7 +136,7 @@ def name_hits(spark: SparkSession, location: str) -> DataFrame:
 
 def popularity_ranking(spark: SparkSession, location: str, k: int = DEFAULT_K) -> DataFrame:
     """The k most viewed names, ranked, with the number of names scored -1 overall."""
-    scored = scored_names(_latest(spark, location))
+    scored = reliable_checkpoint(scored_names(_latest(spark, location)))
     missing = ranking.count_missing(scored).select("missing").scalar()
     return ranking.top_k(scored, k).select("rank", "name", "hits", missing.alias("missing"))
 
@@ -153,7 +154,7 @@ def missing_lookup_count(spark: SparkSession, location: str) -> DataFrame:
 
 def ranking_report_lines(spark: SparkSession, location: str, k: int = DEFAULT_K) -> DataFrame:
     """The printed report as numbered lines: heading, one line per top name, summary."""
-    scored = scored_names(_latest(spark, location))
+    scored = reliable_checkpoint(scored_names(_latest(spark, location)))
     counts = ranking.count_missing(scored)
     heading = counts.select(F.lit(1).alias("line_no"), F.lit(REPORT_HEADING).alias("line"))
     body = ranking.top_k(scored, k).select(

@@ -82,7 +82,7 @@ def load_cutoffs(wh: Warehouse, runs: int) -> list[dt.datetime]:
     return [row.lo + step * i for i in range(1, runs)] + [row.hi]
 
 
-def monthly_totals_upsert(spark: SparkSession, location: str, runs: int = 4) -> DataFrame:
+def monthly_totals_upsert(spark: SparkSession, location: str, runs: int = 3) -> DataFrame:
     """Bring a stored all-time monthly totals table up to the latest load, in
     ``runs`` merges, and return it: one row per client, product and month with
     claims, charges and the number of joined lines."""

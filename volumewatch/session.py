@@ -49,3 +49,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="volumewatch-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def reliable_checkpoint(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For results that several parts of one report read, so the work behind them (such
+    as HTML parsing) runs once and a lost executor does not force a recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

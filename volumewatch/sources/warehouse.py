@@ -7,7 +7,7 @@ can prune columns and push filters into the scan without sampling the files.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,13 +34,20 @@ class Warehouse:
 
     fact_claim: DataFrame
     dims: dict[str, DataFrame]
+    _row_counts: dict[str, int] = field(default_factory=dict, compare=False, repr=False)
 
     def dim(self, name: str) -> DataFrame:
         return self.dims[name]
 
+    def dim_rows(self, name: str) -> int:
+        """Rows of a dimension, counted once per warehouse (Parquet answers from footers)."""
+        if name not in self._row_counts:
+            self._row_counts[name] = self.dims[name].count()
+        return self._row_counts[name]
+
     def with_fact(self, fact: DataFrame) -> "Warehouse":
         """The same dimensions over another slice of the fact table."""
-        return Warehouse(fact, self.dims)
+        return Warehouse(fact, self.dims, self._row_counts)
 
 
 def scan_tables(spark: SparkSession, location: str) -> Warehouse:

@@ -81,3 +81,19 @@ def test_null_week_is_dropped(make_warehouse, spark):
     rows = weekly_volume(df).collect()
     assert [r.week_id for r in rows] == [202401]
     assert rows[0].claims_prev == 0
+
+
+def test_odd_copy_daily_history_matches_reference_sql(spark):
+    import os
+
+    import duckdb
+    from conftest import WAREHOUSE_TABLES
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd copy of the tables")
+    con = duckdb.connect()
+    for name in WAREHOUSE_TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{odd}/{name}.parquet'")
+    sql = daily.DAILY_VOLUME_HISTORY_SQL.format(as_of=sql_date(AS_OF), threshold=0.25)
+    assert_same(daily.daily_volume_history(spark, odd, AS_OF), con, sql)

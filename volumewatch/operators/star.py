@@ -189,7 +189,10 @@ def weighted_lines(
     step = 0
     for name, columns, where in column_dims + [(n, {}, None) for n in WEIGHT_ONLY_DIMENSIONS]:
         fact_key, dim_key = DIMENSION_KEYS[name]
-        copies = _copies(wh.dim(name), dim_key, columns, where).withColumnRenamed(
+        # The window itself is enforced by joining the filtered calendar; the key range
+        # pushed into the fact scan above only skips row groups.
+        source = calendar if name == "dim_date" else wh.dim(name)
+        copies = _copies(source, dim_key, columns, where).withColumnRenamed(
             dim_key, fact_key
         ).withColumnRenamed("copies", f"_copies{step}")
         if name in broadcastable:

@@ -44,13 +44,13 @@ NAME_CASES = [
 @pytest.mark.parametrize("page,names", NAME_CASES)
 def test_names_from_list_items(spark, page, names):
     latest = pages.latest_responses(responses(spark, [(LIST + "a.htm", 200, "text/html", page, None)]))
-    assert {r.name for r in ranking.names_from(latest).collect()} == names
+    assert {r.name for r in ranking.extract_names(latest).collect()} == names
 
 
 def test_latin1_page_is_decoded_by_its_charset(spark):
     body = "<li>José</li>".encode("latin-1")
     latest = pages.latest_responses(responses(spark, [(LIST + "l.htm", 200, "text/html; CHARSET=ISO-8859-1", body, None)]))
-    assert [r.name for r in ranking.names_from(latest).collect()] == ["José"]
+    assert [r.name for r in ranking.extract_names(latest).collect()] == ["José"]
 
 
 def test_unusable_list_page_fails_naming_it(spark):
@@ -63,7 +63,7 @@ def test_unusable_list_page_fails_naming_it(spark):
         ],
     )
     with pytest.raises(Exception, match="bad.htm"):
-        ranking.names_from(pages.latest_responses(log)).collect()
+        ranking.extract_names(pages.latest_responses(log)).collect()
 
 
 STAT_CASES = [
@@ -90,7 +90,7 @@ def test_count_rules(spark):
         (STATS + "retry", 200, "text/html", '<a href="?latest-60">8</a>', None),
         (STATS + "retry", None, None, None, "Read timed out"),
     ]
-    got = {r.url: (r.hits, r.reason) for r in ranking.hits_from(pages.latest_responses(responses(spark, rows))).collect()}
+    got = {r.url: (r.hits, r.reason) for r in ranking.extract_hits(pages.latest_responses(responses(spark, rows))).collect()}
     for i, (_, hits, reason) in enumerate(STAT_CASES):
         assert got[STATS + f"n{i}"] == (hits, reason), STAT_CASES[i][0]
     assert got[STATS + "err"] == (None, "request error")

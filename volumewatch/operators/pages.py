@@ -25,6 +25,11 @@ def good_response(status: Column, content_type: Column) -> Column:
     return F.coalesce(status == 200, F.lit(False)) & contains_text(content_type, "html", ignore_case=True)
 
 
+def good_responses(responses: DataFrame) -> DataFrame:
+    """Responses that are usable HTML (status 200, an HTML content type)."""
+    return responses.where(good_response(F.col("status"), F.col("content_type")))
+
+
 def latest_responses(responses: DataFrame) -> DataFrame:
     """One row per URL (compared exactly): its latest request by ``requested_at``,
     ties to the greatest ``response_id``, with the attempt count and ``good``.

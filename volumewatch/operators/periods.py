@@ -47,6 +47,16 @@ def period_delta(df: DataFrame, measure_cols: tuple[str, ...] = MEASURES) -> Dat
     return df.withColumns({f"diff_{m}": F.col(m) - F.col(f"{m}_prev") for m in measure_cols})
 
 
+def daily_change(daily: DataFrame, series: tuple[str, ...] = SERIES, measure_cols=MEASURES) -> DataFrame:
+    """Previous day with data and change, per series, ordered by month then day."""
+    return period_delta(previous_period(daily, series, ("month_id", "date_day"), measure_cols), measure_cols)
+
+
+def sort_report(df: DataFrame) -> DataFrame:
+    """Report order: client, product, month."""
+    return df.orderBy("client", "product", "month_id")
+
+
 def money_to_double(df: DataFrame, cols=("charges", "charges_prev", "diff_charges")) -> DataFrame:
     """Cast exact decimal money columns to double, once, after all exact arithmetic."""
     present = [c for c in cols if c in df.columns]

@@ -14,13 +14,18 @@ def popularity_order() -> list:
     return [F.desc("hits"), F.desc("name")]
 
 
+def non_empty(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` has at least one character (tested before any stripping)."""
+    return df.where(F.length(col) > 0)
+
+
 def item_lines(items: DataFrame) -> DataFrame:
     """``name``: each non-empty line of each item, stripped; repeats kept.
 
     Length is tested before stripping, so a whitespace-only line gives ''.
     """
     lines = items.select(F.explode(split_lines(F.col("text"))).alias("line"))
-    return lines.where(F.length("line") > 0).select(strip_text(F.col("line")).alias("name"))
+    return non_empty(lines, "line").select(strip_text(F.col("line")).alias("name"))
 
 
 def distinct_names(lines: DataFrame) -> DataFrame:
@@ -56,6 +61,11 @@ def top_k(scored: DataFrame, k: int = 5) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*popularity_order())).cast("int"))
 
 
+def error_log(scored: DataFrame) -> DataFrame:
+    """The failed lookups of scored names: name, url and reason."""
+    return scored.where(F.col("reason").isNotNull()).select("name", "url", "reason")
+
+
 def count_missing(scored: DataFrame) -> DataFrame:
     """One row: all names, and those scored -1."""
     return scored.agg(

@@ -97,7 +97,7 @@ def page_links(spark: SparkSession, location: str, prefix: str = STATS_URL_PREFI
     return html.extract_links(good)
 
 
-def names_from(latest: DataFrame, prefix: str = LIST_PAGE_PREFIX) -> DataFrame:
+def extract_names(latest: DataFrame, prefix: str = LIST_PAGE_PREFIX) -> DataFrame:
     """Distinct stripped lines of all list items; fails on an unusable list page."""
     items = html.extract_list_items(_usable_list_pages(latest, prefix))
     return ranking.distinct_names(ranking.item_lines(items))
@@ -108,10 +108,10 @@ def list_page_names(spark: SparkSession, location: str, prefix: str = LIST_PAGE_
 
     The job fails, naming the URL, when a list page's latest response is unusable.
     """
-    return names_from(_latest(spark, location), prefix)
+    return extract_names(_latest(spark, location), prefix)
 
 
-def hits_from(latest: DataFrame, marker: str = SIXTY_DAY_MARKER, prefix: str = STATS_URL_PREFIX) -> DataFrame:
+def extract_hits(latest: DataFrame, marker: str = SIXTY_DAY_MARKER, prefix: str = STATS_URL_PREFIX) -> DataFrame:
     stats = pages.under(latest, prefix)
     links = html.extract_links(stats.where("good"))
     return pages.count_from_page(stats, pages.first_matching_link(links, marker))
@@ -121,11 +121,11 @@ def stats_page_hits(
     spark: SparkSession, location: str, marker: str = SIXTY_DAY_MARKER, prefix: str = STATS_URL_PREFIX
 ) -> DataFrame:
     """The 60-day count of each statistics page's latest copy, or why it is missing."""
-    return hits_from(_latest(spark, location), marker, prefix)
+    return extract_hits(_latest(spark, location), marker, prefix)
 
 
 def scored_names(latest: DataFrame) -> DataFrame:
-    return ranking.lookup_hits(names_from(latest), hits_from(latest), STATS_URL_PREFIX)
+    return ranking.lookup_hits(extract_names(latest), extract_hits(latest), STATS_URL_PREFIX)
 
 
 def name_hits(spark: SparkSession, location: str) -> DataFrame:
@@ -143,8 +143,7 @@ def popularity_ranking(spark: SparkSession, location: str, k: int = DEFAULT_K) -
 
 def lookup_error_log(spark: SparkSession, location: str) -> DataFrame:
     """Each listed name without a count, its URL and the reason."""
-    scored = scored_names(_latest(spark, location))
-    return scored.where(F.col("reason").isNotNull()).select("name", "url", "reason")
+    return ranking.error_log(scored_names(_latest(spark, location)))
 
 
 def missing_lookup_count(spark: SparkSession, location: str) -> DataFrame:
@@ -172,7 +171,7 @@ def stats_fetch_plan(spark: SparkSession, location: str) -> DataFrame:
     """One statistics URL per listed name, its attempts so far, and whether it still
     lacks a good response (so a stopped crawl can resume)."""
     responses = read_fetch_log(spark, location)
-    names = names_from(pages.latest_responses(responses))
+    names = extract_names(pages.latest_responses(responses))
     per_url = responses.groupBy("url").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max(pages.good_response(F.col("status"), F.col("content_type"))).alias("_any_good"),

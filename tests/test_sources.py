@@ -7,7 +7,6 @@ import datetime as dt
 import sys
 import tempfile
 
-import pytest
 from conftest import data_dir, normalise
 from pyspark import cloudpickle
 from pyspark.sql import functions as F

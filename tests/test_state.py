@@ -3,7 +3,6 @@ restarts that neither skip nor double-count."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 

@@ -68,6 +68,17 @@ GROWING_DIMENSIONS = ("dim_client", "dim_provider")
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def bounded_broadcast(
+    wh: Warehouse, name: str, side: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """``side`` (derived from dimension ``name``) marked for broadcast when the
+    dimension grows with the data and its row count is within ``max_rows``; fixed-size
+    dimensions are left to Spark's own size check."""
+    if max_rows and name in GROWING_DIMENSIONS and wh.dim_rows(name) <= max_rows:
+        return F.broadcast(side)
+    return side
+
+
 # The dimensions that only filter and multiply the weighted lines.
 WEIGHT_ONLY_DIMENSIONS = (
     "dim_discount_method",
@@ -79,12 +90,12 @@ WEIGHT_ONLY_DIMENSIONS = (
 )
 
 
-def _join_dimension(fact: DataFrame, dim: DataFrame, name: str, columns: dict[str, str]) -> DataFrame:
+def _join_dimension(wh: Warehouse, fact: DataFrame, name: str, columns: dict[str, str]) -> DataFrame:
     fact_key, dim_key = DIMENSION_KEYS[name]
-    side = dim.select(
+    side = wh.dim(name).select(
         F.col(dim_key).alias(fact_key), *[F.col(src).alias(dst) for dst, src in columns.items()]
     )
-    return fact.join(side, fact_key, "inner")
+    return fact.join(bounded_broadcast(wh, name, side), fact_key, "inner")
 
 
 def conformed_lines(wh: Warehouse) -> DataFrame:
@@ -97,7 +108,7 @@ def conformed_lines(wh: Warehouse) -> DataFrame:
         *[fact_key for fact_key, _ in DIMENSION_KEYS.values()],
     )
     for name in DIMENSION_KEYS:
-        joined = _join_dimension(joined, wh.dim(name), name, CONFORMED_ATTRIBUTES.get(name, {}))
+        joined = _join_dimension(wh, joined, name, CONFORMED_ATTRIBUTES.get(name, {}))
     return joined.select(*CONFORMED_COLUMNS)
 
 
@@ -177,14 +188,6 @@ def weighted_lines(
             fact = fact.where(F.lit(False))
         else:
             fact = fact.where(F.col("dimdatereceivedkey").between(lo, hi))
-    # A dimension's row count bounds its key table; Parquet answers it from file
-    # footers without reading data.
-    broadcastable = (
-        {n for n in GROWING_DIMENSIONS if wh.dim_rows(n) <= broadcast_max_rows}
-        if broadcast_max_rows
-        else set()
-    )
-
     date_columns = {"date_day": F.col("date_day"), "month_id": F.col("date_month_id")}
     if with_week:
         date_columns["week_id"] = F.col("date_week_id")
@@ -215,8 +218,7 @@ def weighted_lines(
         copies = _copies(source, dim_key, columns, where).withColumnRenamed(
             dim_key, fact_key
         ).withColumnRenamed("copies", f"_copies{step}")
-        if name in broadcastable:
-            copies = F.broadcast(copies)
+        copies = bounded_broadcast(wh, name, copies, broadcast_max_rows)
         lines = lines.join(copies, fact_key, "inner")
         weight = weight * F.col(f"_copies{step}")
         step += 1

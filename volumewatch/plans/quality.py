@@ -41,7 +41,7 @@ def dropped_claims_audit(spark: SparkSession, location: str) -> DataFrame:
             .distinct()
             .withColumn(f"_known{i}", F.lit(True))
         )
-        fact = fact.join(known, fact_key, "left")
+        fact = fact.join(star.bounded_broadcast(wh, name, known), fact_key, "left")
     counts = [F.count(F.lit(1)).alias("lines")]
     for i, name in enumerate(names):
         key = F.col(DIMENSION_KEYS[name][0])

@@ -28,6 +28,7 @@ STATS_URL_PREFIX = "https://pageviews.example.com/articleinfo/"
 SIXTY_DAY_MARKER = "latest-60"
 DEFAULT_K = 5
 
+# The printed report: its heading, the line per top name, and the closing count line.
 REPORT_HEADING = "The most popular mathematicians are:"
 REPORT_NAME_LINE = "%s with %d pageviews"
 REPORT_MISSING_LINE = "But we did not find results for %d mathematicians on the list"

@@ -50,9 +50,6 @@ def small_star(draw):
 def test_weighted_sums_equal_the_literal_join(make_warehouse, data):
     facts, clients, providers = data
     wh = make_warehouse(facts, clients=clients, providers=providers, products=[(1, "Group Health", "P1"), (2, "Dental", "P2")])
-    weighted = star.weighted_sums(
-        star.weighted_lines(wh, eligible=None), ["client", "product", "month_id"]
-    ).withColumn("charges", F.col("charges").cast("double"))
     literal = (
         star.conformed_lines(wh)
         .groupBy("client", "product", "month_id")
@@ -62,7 +59,15 @@ def test_weighted_sums_equal_the_literal_join(make_warehouse, data):
             F.count(F.lit(1)).cast("bigint").alias("lines"),
         )
     )
-    assert normalise(weighted.collect()) == normalise(literal.collect())
+    expected = normalise(literal.collect())
+    # A bound of one row forces the pre-aggregation ahead of the client and provider
+    # joins; the default bound joins every line to them directly.
+    for bound in (star.BROADCAST_MAX_ROWS, 1):
+        weighted = star.weighted_sums(
+            star.weighted_lines(wh, eligible=None, broadcast_max_rows=bound),
+            ["client", "product", "month_id"],
+        ).withColumn("charges", F.col("charges").cast("double"))
+        assert normalise(weighted.collect()) == expected
 
 
 def test_daily_sums_add_up_to_monthly(spark, sf001):

@@ -165,16 +165,30 @@ def weighted_lines(
     with_loaded_at: bool = False,
     broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Each joined fact row once, with the columns the volume reports group by.
-
-    Output: ``date_day, month_id[, week_id], client, product, claim_count, allowed,
-    [loaded_at,] weight``. ``eligible`` filters on ``claim_eligible`` before the
-    join (None keeps every line that joins). ``date_from``/``date_to`` restrict the
-    received day, both ends inclusive; the matching date-key range is also pushed
-    into the fact scan so Parquet row groups outside it are skipped. ``client`` and
-    ``product`` optionally transform the series columns (to fold spellings).
-    ``broadcast_max_rows`` bounds the client and provider key tables that are
-    broadcast (None leaves the choice to Spark, as for a streaming fact).
+    """The joined claim lines with pre-weighted measures, grouped by what the volume
+    reports read.
+
+    Output: ``date_day, month_id[, week_id], client, product[, loaded_at],
+    claims_w, charges_w, lines_w`` where ``claims_w`` is ``claim_count * weight``,
+    ``charges_w`` is ``allowed * weight`` (exact decimal) and ``lines_w`` is
+    ``weight``, the number of rows the literal star join yields for a fact row.
+    Summing them over any grouping of the output columns equals summing over the
+    literal join. A row may stand for several fact rows; callers only sum.
+
+    ``eligible`` filters on ``claim_eligible`` before the join (None keeps every
+    line that joins). ``date_from``/``date_to`` restrict the received day, both ends
+    inclusive; the matching date-key range is also pushed into the fact scan so
+    Parquet row groups outside it are skipped. ``client`` and ``product`` optionally
+    transform the series columns (to fold spellings).
+
+    The fixed-size dimensions are joined first. When the client or provider key
+    table is larger than ``broadcast_max_rows``, the lines are pre-aggregated by
+    their report columns and those two keys before the shuffle joins, so the
+    shuffle carries one row per day, product, client key and provider key rather
+    than one per claim line, and a hot client shrinks to its distinct combinations.
+    ``broadcast_max_rows=None`` leaves every join choice to Spark and does not
+    pre-aggregate; a streaming fact is never pre-aggregated (a streaming
+    aggregation cannot feed a join).
     """
     fact = wh.fact_claim
     calendar = wh.dim("dim_date")
@@ -193,7 +207,7 @@ def weighted_lines(
         date_columns["week_id"] = F.col("date_week_id")
     client_col = F.col("client_parent_name_short")
     product_col = F.col("product")
-    column_dims: list[tuple[str, dict[str, Column], Column | None]] = [
+    fixed_dims: list[tuple[str, dict[str, Column], Column | None]] = [
         ("dim_date", date_columns, None),
         (
             "dim_claim_eligible",
@@ -201,32 +215,64 @@ def weighted_lines(
             None if eligible is None else F.coalesce(eligible(F.col("claim_eligible")), F.lit(False)),
         ),
         ("dim_product", {"product": product(product_col) if product else product_col}, None),
+    ]
+    fixed_dims += [(n, {}, None) for n in WEIGHT_ONLY_DIMENSIONS if n not in GROWING_DIMENSIONS]
+    growing_dims: list[tuple[str, dict[str, Column], Column | None]] = [
         ("dim_client", {"client": client(client_col) if client else client_col}, None),
+        ("dim_provider", {}, None),
     ]
 
     keep = ["claim_count", F.col("cm_allowed").alias("allowed")]
     if with_loaded_at:
         keep.append("loaded_at")
     lines = fact.select(*keep, *[fact_key for fact_key, _ in DIMENSION_KEYS.values()])
-    weight = F.lit(1).cast("bigint")
-    step = 0
-    for name, columns, where in column_dims + [(n, {}, None) for n in WEIGHT_ONLY_DIMENSIONS]:
-        fact_key, dim_key = DIMENSION_KEYS[name]
-        # The window itself is enforced by joining the filtered calendar; the key range
-        # pushed into the fact scan above only skips row groups.
-        source = calendar if name == "dim_date" else wh.dim(name)
-        copies = _copies(source, dim_key, columns, where).withColumnRenamed(
-            dim_key, fact_key
-        ).withColumnRenamed("copies", f"_copies{step}")
-        copies = bounded_broadcast(wh, name, copies, broadcast_max_rows)
-        lines = lines.join(copies, fact_key, "inner")
-        weight = weight * F.col(f"_copies{step}")
-        step += 1
-
-    out = ["date_day", "month_id"] + (["week_id"] if with_week else [])
-    out += ["client", "product", "claim_count", "allowed"]
-    out += ["loaded_at"] if with_loaded_at else []
-    return lines.select(*out, weight.alias("weight"))
+
+    def join_copies(lines: DataFrame, dims, step: int) -> tuple[DataFrame, list[str]]:
+        names = []
+        for name, columns, where in dims:
+            fact_key, dim_key = DIMENSION_KEYS[name]
+            # The window itself is enforced by joining the filtered calendar; the key
+            # range pushed into the fact scan above only skips row groups.
+            source = calendar if name == "dim_date" else wh.dim(name)
+            copies = _copies(source, dim_key, columns, where).withColumnRenamed(
+                dim_key, fact_key
+            ).withColumnRenamed("copies", f"_copies{step}")
+            copies = bounded_broadcast(wh, name, copies, broadcast_max_rows)
+            lines = lines.join(copies, fact_key, "inner")
+            names.append(f"_copies{step}")
+            step += 1
+        return lines, names
+
+    def weighted(copy_cols: list[str], claims: Column, charges: Column, count: Column) -> dict[str, Column]:
+        weight = F.lit(1).cast("bigint")
+        for c in copy_cols:
+            weight = weight * F.col(c)
+        return {
+            "claims_w": claims * weight,
+            "charges_w": charges * weight.cast("decimal(20,0)"),
+            "lines_w": count * weight,
+        }
+
+    date_cols = ["date_day", "month_id"] + (["week_id"] if with_week else [])
+    loaded_cols = ["loaded_at"] if with_loaded_at else []
+    report_cols = [*date_cols, "product", *loaded_cols]
+    lines, fixed_copies = join_copies(lines, fixed_dims, 0)
+    measures = weighted(
+        fixed_copies, F.col("claim_count"), F.col("allowed"), F.lit(1).cast("bigint")
+    )
+    growing_keys = [DIMENSION_KEYS[name][0] for name, _, _ in growing_dims]
+    lines = lines.select(*report_cols, *growing_keys, *[m.alias(n) for n, m in measures.items()])
+    pre_aggregate = not lines.isStreaming and broadcast_max_rows is not None and any(
+        wh.dim_rows(name) > broadcast_max_rows for name, _, _ in growing_dims
+    )
+    if pre_aggregate:
+        lines = lines.groupBy(*report_cols, *growing_keys).agg(
+            *[F.sum(n).alias(n) for n in measures]
+        )
+    lines, growing_copies = join_copies(lines, growing_dims, len(fixed_copies))
+    measures = weighted(growing_copies, F.col("claims_w"), F.col("charges_w"), F.col("lines_w"))
+    out = [*date_cols, "client", "product", *loaded_cols]
+    return lines.select(*out, *[m.alias(n) for n, m in measures.items()])
 
 
 def weighted_sums(weighted: DataFrame, keys: list[str]) -> DataFrame:
@@ -235,9 +281,8 @@ def weighted_sums(weighted: DataFrame, keys: list[str]) -> DataFrame:
     ``charges`` stays decimal here so differences are exact; callers cast to double
     once, at the output.
     """
-    w = F.col("weight")
     return weighted.groupBy(*keys).agg(
-        F.sum(F.col("claim_count") * w).cast("bigint").alias("claims"),
-        F.sum(F.col("allowed") * w.cast("decimal(20,0)")).cast("decimal(38,2)").alias("charges"),
-        F.sum(w).cast("bigint").alias("lines"),
+        F.sum("claims_w").cast("bigint").alias("claims"),
+        F.sum("charges_w").cast("decimal(38,2)").alias("charges"),
+        F.sum("lines_w").cast("bigint").alias("lines"),
     )

@@ -180,7 +180,7 @@ def load_delay_profile(spark: SparkSession, location: str) -> DataFrame:
     """
     lines = star.weighted_lines(scan_tables(spark, location), eligible=None, with_loaded_at=True)
     delay = F.datediff(F.to_date("loaded_at"), F.col("date_day"))
-    w = F.col("weight")
+    w = F.col("lines_w")
 
     def lines_where(cond):
         return F.coalesce(F.sum(F.when(cond, w)), F.lit(0)).cast("bigint")

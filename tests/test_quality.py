@@ -29,6 +29,13 @@ def test_odd_copy_has_orphans_and_repeats(spark):
     if not os.path.isdir(odd):
         pytest.skip("no odd copy of the tables")
     audit = {r.dimension: r for r in quality.dropped_claims_audit(spark, odd).collect()}
+    assert audit == {r.dimension: r for r in quality.dropped_claims_audit(spark, odd, broadcast_max_rows=1).collect()}
     assert len(audit) == 10
     assert audit["dim_date"].orphan_keys > 0
     assert len({r.lines for r in audit.values()}) == 1
+
+
+def test_audit_counts_large_dimensions_per_key(spark, sf001, duck_sf001):
+    # A bound of one row sends the client and provider keys through the per-key
+    # counts instead of the broadcast join.
+    assert_same(quality.dropped_claims_audit(spark, sf001, broadcast_max_rows=1), duck_sf001, quality.DROPPED_CLAIMS_AUDIT_SQL)

@@ -21,33 +21,45 @@ def conformed_claim_lines(spark: SparkSession, location: str) -> DataFrame:
     return star.conformed_lines(scan_tables(spark, location))
 
 
-def dropped_claims_audit(spark: SparkSession, location: str) -> DataFrame:
+def dropped_claims_audit(
+    spark: SparkSession, location: str, broadcast_max_rows: int = star.BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Per dimension, the fact rows the star join drops for a NULL key and for a key
     with no dimension row; each dimension is judged on its own.
 
     One scan of the fact's key columns: each key is left-joined to the distinct keys
-    of its dimension and all counts come out of a single aggregate, unpivoted to one
-    row per dimension.
+    of its dimension (broadcast) and all counts come out of a single aggregate,
+    unpivoted to one row per dimension. A growing dimension over
+    ``broadcast_max_rows`` rows is instead matched against the fact's line count per key (partially aggregated
+    before the shuffle, so a hot key moves as one row per map task), and its orphan
+    count is merged in by dimension name.
     """
     wh = scan_tables(spark, location)
     names = list(DIMENSION_KEYS)
+    large = [n for n in names if n in star.GROWING_DIMENSIONS and wh.dim_rows(n) > broadcast_max_rows]
     fact = wh.fact_claim.select(*[DIMENSION_KEYS[n][0] for n in names])
-    for i, name in enumerate(names):
+
+    def known_keys(name: str, flag: str) -> DataFrame:
         fact_key, dim_key = DIMENSION_KEYS[name]
-        known = (
+        return (
             wh.dim(name)
             .where(F.col(dim_key).isNotNull())
             .select(F.col(dim_key).alias(fact_key))
             .distinct()
-            .withColumn(f"_known{i}", F.lit(True))
+            .withColumn(flag, F.lit(True))
         )
-        fact = fact.join(star.bounded_broadcast(wh, name, known), fact_key, "left")
+
+    joined = fact
+    for i, name in enumerate(names):
+        if name not in large:
+            known = star.bounded_broadcast(wh, name, known_keys(name, f"_known{i}"), broadcast_max_rows)
+            joined = joined.join(known, DIMENSION_KEYS[name][0], "left")
     counts = [F.count(F.lit(1)).alias("lines")]
     for i, name in enumerate(names):
         key = F.col(DIMENSION_KEYS[name][0])
         counts.append(F.count_if(key.isNull()).alias(f"null{i}"))
-        counts.append(F.count_if(key.isNotNull() & F.col(f"_known{i}").isNull()).alias(f"orphan{i}"))
-    totals = fact.agg(*counts)
+        orphan = F.lit(0) if name in large else F.count_if(key.isNotNull() & F.col(f"_known{i}").isNull())
+        counts.append(orphan.cast("bigint").alias(f"orphan{i}"))
     rows = F.array(
         *[
             F.struct(
@@ -59,7 +71,25 @@ def dropped_claims_audit(spark: SparkSession, location: str) -> DataFrame:
             for i, name in enumerate(names)
         ]
     )
-    return totals.select(F.inline(rows))
+    audit = joined.agg(*counts).select(F.inline(rows))
+    if not large:
+        return audit
+    for name in large:
+        fact_key = DIMENSION_KEYS[name][0]
+        per_key = fact.where(F.col(fact_key).isNotNull()).groupBy(fact_key).agg(F.count(F.lit(1)).alias("n"))
+        orphans = per_key.join(known_keys(name, "_known"), fact_key, "left").agg(
+            F.lit(name).alias("dimension"),
+            F.lit(0).cast("bigint").alias("null_keys"),
+            F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_keys"),
+            F.lit(0).cast("bigint").alias("lines"),
+        )
+        audit = audit.unionByName(orphans)
+    order = F.array(*[F.lit(n) for n in names])
+    return (
+        audit.groupBy("dimension")
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("null_keys", "orphan_keys", "lines")])
+        .orderBy(F.array_position(order, F.col("dimension")))
+    )
 
 
 def repeated_dimension_keys(spark: SparkSession, location: str) -> DataFrame:

@@ -35,6 +35,11 @@ def test_odd_copy_has_orphans_and_repeats(spark):
     assert len({r.lines for r in audit.values()}) == 1
 
 
+def test_repeated_keys_of_large_dimensions_are_counted_per_key(spark, sf001, duck_sf001):
+    df = quality.repeated_dimension_keys(spark, sf001, broadcast_max_rows=1)
+    assert_same(df, duck_sf001, quality.REPEATED_DIMENSION_KEYS_SQL)
+
+
 def test_audit_counts_large_dimensions_per_key(spark, sf001, duck_sf001):
     # A bound of one row sends the client and provider keys through the per-key
     # counts instead of the broadcast join.

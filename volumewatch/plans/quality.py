@@ -92,9 +92,17 @@ def dropped_claims_audit(
     )
 
 
-def repeated_dimension_keys(spark: SparkSession, location: str) -> DataFrame:
+def repeated_dimension_keys(
+    spark: SparkSession, location: str, broadcast_max_rows: int = star.BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Dimension keys present in two or more rows of their dimension, with the fact
-    rows that carry them (each of which the star join repeats ``copies`` times)."""
+    rows that carry them (each of which the star join repeats ``copies`` times).
+
+    The fact's key column is semi-joined to the repeated keys, broadcast, before it
+    is counted. For a growing dimension over ``broadcast_max_rows`` rows the fact's
+    lines are counted per key first (partial aggregation makes a hot key one row per
+    map task) and the counts are joined to the repeated keys.
+    """
     wh = scan_tables(spark, location)
     parts = []
     for name, (fact_key, dim_key) in DIMENSION_KEYS.items():
@@ -105,12 +113,13 @@ def repeated_dimension_keys(spark: SparkSession, location: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
         )
-        lines = (
-            wh.fact_claim.select(F.col(fact_key).alias("key_value"))
-            .join(repeated.select("key_value"), "key_value", "left_semi")
-            .groupBy("key_value")
-            .agg(F.count(F.lit(1)).alias("fact_lines"))
-        )
+        keys = wh.fact_claim.select(F.col(fact_key).alias("key_value")).where(F.col("key_value").isNotNull())
+        if name in star.GROWING_DIMENSIONS and wh.dim_rows(name) > broadcast_max_rows:
+            candidates = keys
+        else:
+            wanted = star.bounded_broadcast(wh, name, repeated.select("key_value"), broadcast_max_rows)
+            candidates = keys.join(wanted, "key_value", "left_semi")
+        lines = candidates.groupBy("key_value").agg(F.count(F.lit(1)).alias("fact_lines"))
         parts.append(
             repeated.join(lines, "key_value", "left").select(
                 F.lit(name).alias("dimension"),

@@ -30,6 +30,17 @@ def build_filter(hashes: DataFrame, at_least: int = 1, bits: int = FILTER_BITS)
 
     NULL hashes are left out. Only the finished filter reaches the driver.
     """
+    return pack_filter(count_bits(hashes, bits), at_least, bits)
+
+
+def count_bits(hashes: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """``bit, count``: how many hashes of a one-column table set each bit."""
+    hashed = F.col(hashes.columns[0])
+    return hashes.where(hashed.isNotNull()).select(F.explode(_probes(hashed, bits)).alias("bit")).groupBy("bit").count()
+
+
+def pack_filter(counted: DataFrame, at_least: int = 1, bits: int = FILTER_BITS) -> np.ndarray:
+    """The filter of the bits that ``count_bits`` found set ``at_least`` times."""
 
     @F.pandas_udf("binary")
     def pack(positions: pd.Series) -> pd.Series:
@@ -40,11 +51,9 @@ def build_filter(hashes: DataFrame, at_least: int = 1, bits: int = FILTER_BITS)
 
         return positions.map(one)
 
-    hashed = F.col(hashes.columns[0])
-    bit = hashes.where(hashed.isNotNull()).select(F.explode(_probes(hashed, bits)).alias("bit"))
-    set_bits = bit.groupBy("bit").count().where(F.col("count") >= at_least)
     slices = (
-        set_bits.groupBy(F.shiftright("bit", 16).alias("slice"))
+        counted.where(F.col("count") >= at_least)
+        .groupBy(F.shiftright("bit", 16).alias("slice"))
         .agg(F.collect_list(F.col("bit").bitwiseAND(F.lit(_SLICE - 1)).cast("int")).alias("found"))
         .select("slice", pack("found").alias("packed"))
     )

@@ -4,7 +4,10 @@ A passage repeats when its bytes also start anywhere else. To find all of them w
 one suffix array over the whole corpus, each window of the passage length gets a key: the
 smallest hash of the short strings inside it. Equal windows have equal keys, so they meet
 in one task however far apart their documents are. A Bloom filter of the keys seen twice
-leaves most of the corpus where it is.
+leaves most of the corpus where it is. Around a passage that very many documents share,
+each document adds windows of its own with the same key; for such frequent keys a second
+filter, of whole windows seen twice, leaves those out, and what remains is alike in all
+documents and travels once.
 
 A task sorts the suffixes of what it received in two stages. It directly sorts only those
 smaller than their successor, which is the suffix one byte shorter; a scan over the
@@ -14,6 +17,7 @@ successor. Neighbours in that order with a long enough common prefix are repeats
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volumewatch.llm.bloom import build_filter, holds, membership
+from volumewatch.llm.bloom import build_filter, count_bits, holds, membership, pack_filter
 from volumewatch.llm.tables import free_name, read_table, settle
 
 PASSAGE_BYTES = 400
@@ -31,6 +35,7 @@ _GRAM = 64  # bytes of the strings whose hashes give a window its key
 _SORTED_AT_ONCE = 2**20
 _HASHED_AT_ONCE = 2**17  # small enough for the arrays to stay in the processor's cache
 _STARTS_PER_SEGMENT = 4096
+_FREQUENT_KEY = 1000
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -78,8 +83,17 @@ class Windows:
         padded = np.concatenate([np.zeros(self.width - 1, np.uint64), keys, np.zeros(self.width - 1, np.uint64)])
         return self.grams[(_sliding(np.maximum, padded, self.width) == self.grams) & (self.grams > 0)]
 
+    def whole_hashes(self, first: int, count: int) -> np.ndarray:
+        """Hashes of all bytes of ``count`` windows, from the window at ``first`` on."""
+        gram = self.length - self.width + 1
+        mixed = np.zeros(count, np.uint64)
+        for at in [*range(0, self.length - gram, gram), self.length - gram]:
+            mixed = (mixed ^ self.grams[first + at : first + at + count]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(31)
+        return mixed
+
     def segments(self) -> Iterator[tuple[int, int, int, int]]:
-        """Runs of windows with one key: text, first window in it, number of windows, key."""
+        """Runs of windows with one key: text, first window, number of windows, key."""
         starts = np.flatnonzero(self.inside)
         fresh = np.ones(len(starts), bool)
         fresh[1:] = (np.diff(starts) > 1) | (np.diff(self.keys[starts]) != 0)
@@ -166,6 +180,10 @@ def repeated_windows(segments: list[bytes], length: int) -> np.ndarray:
     return repeated
 
 
+def _keys_of(segments: list[tuple[int, int, int, int]]) -> np.ndarray:
+    return np.array([key for *_, key in segments], np.uint64)
+
+
 def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     edges = np.flatnonzero(np.diff(flags.astype(np.int8), prepend=0, append=0))
     return list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
@@ -196,9 +214,36 @@ def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
                 found = Windows(held, length).key_occurrences()
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["h"])
 
-    seen_twice = docs.sparkSession.sparkContext.broadcast(
-        build_filter(texts.mapInArrow(keys, "h bigint"), at_least=2)
-    )
+    send = docs.sparkSession.sparkContext.broadcast
+    seen = settle(count_bits(texts.mapInArrow(keys, "h bigint")).where("count > 1"))
+    seen_twice, frequent = send(pack_filter(seen, 2)), send(pack_filter(seen, _FREQUENT_KEY))
+
+    def frequent_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, held in _batches_of_texts(batches):
+            if sum(map(len, held)) < length:
+                continue
+            windows = Windows(held, length)
+            rows = list(windows.segments())
+            found = [
+                windows.whole_hashes(first, count)
+                for (_, first, count, _), often in zip(rows, holds(frequent.value, _keys_of(rows)), strict=True)
+                if often
+            ]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["h"])
+
+    windows_twice = send(build_filter(texts.mapInArrow(frequent_windows, "h bigint"), at_least=2))
+
+    def candidates(windows: Windows) -> Iterator[tuple[int, int, int, int]]:
+        rows = list(windows.segments())
+        keys = _keys_of(rows)
+        for row, repeated, often in zip(rows, holds(seen_twice.value, keys), holds(frequent.value, keys), strict=True):
+            if repeated and not often:
+                yield row
+            elif repeated:
+                text, first, count, key = row
+                for low, high in _runs(holds(windows_twice.value, windows.whole_hashes(first, count))):
+                    yield text, first + low, high - low, key
 
     def segments(with_bytes: bool) -> Callable:
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,12 +251,8 @@ def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
                 if sum(map(len, held)) < length:
                     continue
                 windows = Windows(held, length)
-                raw, rows = windows.data.tobytes(), list(windows.segments())
-                passes = holds(seen_twice.value, np.array([r[3] for r in rows], np.uint64))
-                out = []
-                for (text, first, count, key), repeated in zip(rows, passes, strict=True):
-                    if not repeated:
-                        continue
+                raw, out = windows.data.tobytes(), []
+                for text, first, count, key in candidates(windows):
                     segment = raw[first : first + count + length - 1]
                     if with_bytes:
                         out.append({"key": key - (key >> 63 << 64), "segment": segment})
@@ -238,13 +279,18 @@ def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _by_key(batches):
-            bodies = [row[1] for row in held]
-            repeated = repeated_windows(bodies, length)
+            # A key whose segments are all copies of one has nothing to compare it with.
+            keys = Counter(key for key, *_ in held)
+            compared = [row for row in held if keys[row[0]] > 1 or row[2] == 1]
+            repeated = repeated_windows([row[1] for row in compared], length) if compared else None
             out, at = [], 0
-            for _, segment, copies in held:
-                own = repeated[at : at + len(segment) - length + 1]
-                at += len(segment)
-                if runs := [(0, len(own))] if copies > 1 else _runs(own):
+            for key, segment, copies in held:
+                runs = [(0, len(segment) - length + 1)]
+                if keys[key] > 1 or copies == 1:
+                    if copies == 1:
+                        runs = _runs(repeated[at : at + runs[0][1]])
+                    at += len(segment)
+                if runs:
                     out.append(
                         {"digest": xxhash.xxh128_digest(segment), "runs": [{"low": a, "high": b} for a, b in runs]}
                     )

@@ -123,6 +123,7 @@ def link_fingerprints(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
 
     ``nodes`` has distinct fingerprints ``bits`` with an id ``node``. At most one link
     per fingerprint leaves a subtrie, which connects the same nodes as all close pairs.
+    Meant for small distances: the choices of agreeing blocks grow with their third power.
     """
     blocks = _blocks(max_distance + AGREEING_BLOCKS)
     choices = list(combinations(range(len(blocks)), AGREEING_BLOCKS))

@@ -36,6 +36,7 @@ _SORTED_AT_ONCE = 2**20
 _HASHED_AT_ONCE = 2**17  # small enough for the arrays to stay in the processor's cache
 _STARTS_PER_SEGMENT = 4096
 _FREQUENT_KEY = 1000
+_WINDOWS_AT_ONCE = 2**20
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -219,6 +220,16 @@ def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
     seen_twice, frequent = send(pack_filter(seen, 2)), send(pack_filter(seen, _FREQUENT_KEY))
 
     def frequent_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hashes of the windows with a frequent key; those repeated within a task go out twice."""
+        once, twice, fresh, waiting = np.zeros(0, np.uint64), np.zeros(0, np.uint64), [], 0
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            distinct, counts = np.unique(np.concatenate([once, *fresh]), return_counts=True)
+            return distinct, np.union1d(twice, distinct[counts > 1])
+
+        def sent() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(merged()).view(np.int64))], names=["h"])
+
         for _, held in _batches_of_texts(batches):
             if sum(map(len, held)) < length:
                 continue
@@ -229,8 +240,14 @@ def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
                 for (_, first, count, _), often in zip(rows, holds(frequent.value, _keys_of(rows)), strict=True)
                 if often
             ]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["h"])
+            fresh += found
+            waiting += sum(map(len, found))
+            if waiting >= _WINDOWS_AT_ONCE:
+                (once, twice), fresh, waiting = merged(), [], 0
+            if len(once) >= 4 * _WINDOWS_AT_ONCE:
+                yield sent()
+                once, twice = once[:0], twice[:0]
+        yield sent()
 
     windows_twice = send(build_filter(texts.mapInArrow(frequent_windows, "h bigint"), at_least=2))
 

@@ -69,3 +69,12 @@ def test_build_url_keeps_spaces(spark):
 
 def test_split_lines_keeps_carriage_returns(spark):
     assert one(spark, text.split_lines(F.lit("A\r\nB\n"))) == ["A\r", "B", ""]
+
+
+def test_bodies_with_unusable_charsets_decode_as_utf8():
+    from volumewatch.operators.html import decode_body
+
+    for charset in ("base64", "idna", "undefined", "no-such-charset"):
+        assert decode_body("Zoë".encode(), f"text/html; charset={charset}") == "Zoë"
+    assert decode_body("Zoë".encode("latin-1"), "text/html; charset=latin-1") == "Zoë"
+    assert decode_body(b"a\xff", None) == "a\ufffd"

@@ -92,4 +92,17 @@ def test_csv_report(spark, sf001):
     report = monthly.monthly_volume_monitor(spark, sf001, "2025-10-15")
     write_report(report, out, format="csv")
     back = read_report(spark, out, schemas.MONTHLY_REPORT, format="csv")
-    assert back.count() == report.count()
+    assert normalise(back.collect()) == normalise(report.collect())
+
+
+def test_csv_report_keeps_blanks_nulls_and_infinite_changes(spark):
+    out = tempfile.mkdtemp(prefix="vw-report-") + "/csv"
+    names = schemas.MONTHLY_REPORT.fieldNames()
+    rows = [
+        tuple({"sheet": "Sheet1", "client": client, "product": product, "pdiff_charges": change}.get(n) for n in names)
+        for client, product, change in [(" Acme ", "Dental", float("inf")), ("Acme", "Dental ", None), (None, "Dental", -0.5)]
+    ]
+    report = spark.createDataFrame(rows, schemas.MONTHLY_REPORT)
+    write_report(report, out, format="csv")
+    back = read_report(spark, out, schemas.MONTHLY_REPORT, format="csv")
+    assert normalise(back.collect()) == normalise(rows)

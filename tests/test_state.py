@@ -139,3 +139,41 @@ def test_page_store_upserts_to_the_latest_response(spark, sf001):
     want = ranking.latest_response_per_url(spark, sf001)
     got = store.read().select(*want.columns)
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_a_new_checkpoint_over_a_kept_table_loses_nothing(spark, small, expected_totals):
+    wh = scan_tables(spark, small)
+    work = fresh("vw-stream-")
+    staged = land_in_order(wh.fact_claim, "loaded_at", f"{work}/staged", 2)
+    for number, path in enumerate(staged):
+        deliver(path, f"{work}/landing/fact_claim.parquet")
+        stream = volume.fact_stream(spark, f"{work}/landing")
+        run = volume.start_monthly_volume(stream, wh, f"{work}/totals", f"{work}/ckpt{number}", available_now=True)
+        run.awaitTermination()
+    assert normalise(totals.stored_totals(totals.totals_store(spark, f"{work}/totals")).collect()) == expected_totals
+
+
+def test_state_path_outlives_the_checkpoint_folder(spark, small, expected_totals):
+    state = fresh("vw-state-")
+    totals.monthly_totals_upsert(spark, small, state=state)
+    before = totals.totals_store(spark, state).head()
+    again = totals.monthly_totals_upsert(spark.newSession(), small, state=state)
+    assert normalise(again.collect()) == expected_totals
+    assert totals.totals_store(spark, state).head() == before
+
+
+def test_cutoffs_do_not_depend_on_the_local_time_zone(spark, monkeypatch):
+    import datetime as dt
+    import time
+
+    from volumewatch.functions.dates import utc
+
+    cutoff = dt.datetime(2025, 11, 2, 1, 30)  # occurs twice in New York
+    found = set()
+    for zone in ("UTC", "America/New_York"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        found.add(spark.range(1).select(F.unix_seconds(utc(cutoff))).first()[0])
+    monkeypatch.undo()
+    time.tzset()
+    assert found == {int(cutoff.replace(tzinfo=dt.timezone.utc).timestamp())}

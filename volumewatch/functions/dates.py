@@ -63,3 +63,8 @@ def as_date(value) -> dt.date:
 
 def python_month_id(day: dt.date) -> int:
     return day.year * 100 + day.month
+
+
+def utc(moment: dt.datetime) -> Column:
+    """A timestamp literal for a moment; without a zone it is in UTC, wherever the driver runs."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc))

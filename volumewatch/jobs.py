@@ -19,11 +19,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from volumewatch.functions.dates import as_date
-from volumewatch.plans import daily, monthly, ranking
+from volumewatch.plans import daily, monthly, ranking, totals
 from volumewatch.plans.common import DEFAULT_THRESHOLD
 from volumewatch.session import build_session
 from volumewatch.sources.report import write_report
 from volumewatch.sources.warehouse import scan_tables
+from volumewatch.streaming import page_hits, volume
 
 
 def run_monthly_monitor(
@@ -92,6 +93,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--fetch-log", required=True)
     p.add_argument("--output", required=True)
     p.add_argument("--k", type=int, default=5)
+    for name in ("monthly-totals", "stream-totals", "stream-alerts", "stream-page-hits"):
+        p = sub.add_parser(name)
+        p.add_argument("--source", required=True, help="folder of the tables")
+        p.add_argument("--state", required=True, help="lasting folder for the stored table and its progress")
+        if name == "stream-alerts":
+            p.add_argument("--as-of", required=True, help="report date")
     args = parser.parse_args(argv)
 
     spark = build_session(f"volumewatch-{args.job}")
@@ -99,6 +106,14 @@ def main(argv: list[str] | None = None) -> None:
         run_monthly_monitor(spark, args.warehouse, args.output, args.as_of, args.threshold, args.format)
     elif args.job == "daily-monitor":
         run_daily_monitor(spark, args.warehouse, args.output, args.as_of, args.threshold, format=args.format)
+    elif args.job == "monthly-totals":
+        totals.monthly_totals_upsert(spark, args.source, state=args.state)
+    elif args.job == "stream-totals":
+        volume.streaming_monthly_volume(spark, args.source, state=args.state)
+    elif args.job == "stream-alerts":
+        volume.streaming_monitor_alerts(spark, args.source, args.as_of, state=args.state)
+    elif args.job == "stream-page-hits":
+        page_hits.streaming_page_hits(spark, args.source, state=args.state)
     else:
         run_ranking(spark, args.fetch_log, args.output, args.k)
 

@@ -19,7 +19,6 @@ Parsing rules:
 
 from __future__ import annotations
 
-import codecs
 import re
 import sys
 from collections.abc import Iterable, Iterator
@@ -43,16 +42,17 @@ _CHARSET = re.compile(r"charset\s*=\s*[\"']?([^\s;\"']+)", re.IGNORECASE)
 
 
 def decode_body(body: bytes, content_type: str | None) -> str:
-    """Decode a response body by its declared charset, else UTF-8, with replacement."""
-    encoding = "utf-8"
-    if content_type:
-        match = _CHARSET.search(content_type)
-        if match:
-            try:
-                encoding = codecs.lookup(match.group(1)).name
-            except LookupError:
-                encoding = "utf-8"
-    return bytes(body).decode(encoding, errors="replace")
+    """Decode a response body by its declared charset, else UTF-8, with replacement.
+
+    A charset that is unknown or can't decode text (``base64``, ``idna``) counts as none.
+    """
+    declared = _CHARSET.search(content_type or "")
+    if declared:
+        try:
+            return bytes(body).decode(declared.group(1), errors="replace")
+        except (LookupError, ValueError):
+            pass
+    return bytes(body).decode("utf-8", errors="replace")
 
 
 class _ElementCollector(HTMLParser):

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from volumewatch.functions.dates import utc
 from volumewatch.operators import star
 from volumewatch.session import checkpoint_dir
 from volumewatch.sources.store import Commit, KeyedStore
@@ -51,12 +52,12 @@ def upsert_monthly_totals(wh: Warehouse, store: KeyedStore, cutoff) -> Commit:
     """
     cutoff = cutoff if isinstance(cutoff, dt.datetime) else dt.datetime.fromisoformat(str(cutoff))
     head = store.head()
-    loaded = F.col("loaded_at") <= F.lit(cutoff)
+    loaded = F.col("loaded_at") <= utc(cutoff)
     if head.token is not None:
         previous = dt.datetime.fromisoformat(head.token)
         if cutoff <= previous:
             return head
-        loaded = loaded & (F.col("loaded_at") > F.lit(previous))
+        loaded = loaded & (F.col("loaded_at") > utc(previous))
     fresh = wh.with_fact(wh.fact_claim.where(loaded))
     delta = monthly_totals_of(star.weighted_lines(fresh))
     return store.add_rows(delta, SUMMED, cutoff.isoformat(), base=head)
@@ -75,19 +76,21 @@ def store_root_for(spark: SparkSession, job: str, location: str) -> str:
 
 def load_cutoffs(wh: Warehouse, runs: int) -> list[dt.datetime]:
     """``runs`` cutoffs splitting the load period evenly, the last at the latest load."""
-    row = wh.fact_claim.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
-    if row.lo is None:
+    loaded = F.unix_micros(F.col("loaded_at").cast("timestamp"))
+    row = wh.fact_claim.agg(F.min(loaded).alias("first"), F.max(loaded).alias("last")).first()
+    if row["first"] is None:
         return []
-    step = (row.hi - row.lo) / runs
-    return [row.lo + step * i for i in range(1, runs)] + [row.hi]
+    first, last = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=row[c]) for c in ("first", "last"))
+    return [first + (last - first) / runs * i for i in range(1, runs)] + [last]
 
 
-def monthly_totals_upsert(spark: SparkSession, location: str, runs: int = 3) -> DataFrame:
+def monthly_totals_upsert(spark: SparkSession, location: str, runs: int = 1, state: str | None = None) -> DataFrame:
     """Bring a stored all-time monthly totals table up to the latest load, in
     ``runs`` merges, and return it: one row per client, product and month with
-    claims, charges and the number of joined lines."""
+    claims, charges and the number of joined lines. ``state`` is the folder that keeps
+    the table across sessions."""
     wh = scan_tables(spark, location)
-    store = totals_store(spark, store_root_for(spark, "monthly_totals", location))
+    store = totals_store(spark, state or store_root_for(spark, "monthly_totals", location))
     for cutoff in load_cutoffs(wh, runs):
         upsert_monthly_totals(wh, store, cutoff)
     return stored_totals(store)

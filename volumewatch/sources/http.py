@@ -50,7 +50,7 @@ def _fetcher(transport: Transport, timeout: float):
         for pdf in batches:
             rows = []
             for url in pdf["url"]:
-                requested_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                requested_at = dt.datetime.now(dt.timezone.utc)
                 try:
                     status, content_type, body, error = transport(url, timeout)
                 except Exception as err:  # a transport that raises still yields a row

@@ -15,7 +15,8 @@ def write_report(df: DataFrame, path: str, format: str = "parquet") -> None:
     """
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("sheet")
     if format == "csv":
-        writer = writer.option("header", "true")
+        # Blanks at the ends of a name tell series apart, so they are written too.
+        writer = writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     writer.format(format).save(path)
 
 

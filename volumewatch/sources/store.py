@@ -46,7 +46,9 @@ class KeyedStore:
     def commits(self) -> list[Commit]:
         try:
             rows = self.spark.read.schema(_MARKER).parquet(f"{self.root}/_commits").collect()
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted((Commit(r.version, r.token) for r in rows), key=lambda c: c.version)
 

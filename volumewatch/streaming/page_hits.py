@@ -51,8 +51,6 @@ def start_page_hits(
     store = hits_store(responses.sparkSession, store_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in store.tokens():
-            return
         store.keep_latest(batch_hits(batch, marker), ["requested_at", "response_id"], str(batch_id))
 
     writer = responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
@@ -72,10 +70,13 @@ def current_hits(store: KeyedStore) -> DataFrame:
     return store.read().select("url", "hits", "reason")
 
 
-def streaming_page_hits(spark: SparkSession, location: str, marker: str = SIXTY_DAY_MARKER) -> DataFrame:
+def streaming_page_hits(
+    spark: SparkSession, location: str, marker: str = SIXTY_DAY_MARKER, state: str | None = None
+) -> DataFrame:
     """Run the continuous page-hit store over the fetch log as delivered so far and
-    return its table: one row per statistics URL with its count or reason."""
-    root = store_root_for(spark, "streaming_page_hits", location)
+    return its table: one row per statistics URL with its count or reason. ``state`` is
+    the folder that keeps table and progress across sessions."""
+    root = state or store_root_for(spark, "streaming_page_hits", location)
     query = start_page_hits(fetch_log_stream(spark, location), f"{root}/hits", f"{root}/checkpoint", marker, True)
     query.awaitTermination()
     return current_hits(hits_store(spark, f"{root}/hits"))

@@ -49,9 +49,9 @@ def running_totals(lines: DataFrame) -> DataFrame:
 
 def _upsert_batches(store: KeyedStore, after=None):
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        token = str(batch_id)
-        if token not in store.tokens():
-            store.replace_rows(batch, token)
+        # Running totals replace their rows, so a replayed batch, or a new checkpoint that
+        # reads everything again, ends in the same table.
+        store.replace_rows(batch, str(batch_id))
         if after is not None:
             after(batch_id)
 
@@ -76,11 +76,12 @@ def start_monthly_volume(
     return writer.start()
 
 
-def streaming_monthly_volume(spark: SparkSession, location: str) -> DataFrame:
+def streaming_monthly_volume(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:
     """Run the continuous monthly totals over every claim line delivered so far and
-    return the totals table it maintains."""
+    return the totals table it maintains. ``state`` is the folder that keeps table and
+    progress across sessions; without it they last as long as the session's checkpoints."""
     wh = scan_tables(spark, location)
-    root = store_root_for(spark, "streaming_monthly_volume", location)
+    root = state or store_root_for(spark, "streaming_monthly_volume", location)
     query = start_monthly_volume(fact_stream(spark, location), wh, f"{root}/totals", f"{root}/checkpoint", True)
     query.awaitTermination()
     store = KeyedStore(spark, f"{root}/totals", TOTALS_SCHEMA, TOTALS_KEYS)
@@ -114,8 +115,6 @@ def start_monitor_alerts(
     alerts_store = KeyedStore(spark, f"{root}/alerts", MONTHLY_REPORT, ["sheet", "client", "product"])
 
     def publish(batch_id: int) -> None:
-        if str(batch_id) in alerts_store.tokens():
-            return
         alerts_store.write(alerts_from_totals(totals_store.read(), day, threshold), str(batch_id))
 
     lines = star.weighted_lines(
@@ -134,13 +133,14 @@ def published_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_monitor_alerts(
-    spark: SparkSession, location: str, as_of=None, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession, location: str, as_of=None, threshold: float = DEFAULT_THRESHOLD, state: str | None = None
 ) -> DataFrame:
     """Run the continuous monitor over every claim line delivered so far and return
-    the flagged set it publishes."""
+    the flagged set it publishes. ``state`` is the folder that keeps tables and progress
+    across sessions, one for each ``as_of``."""
     wh = scan_tables(spark, location)
     day = resolve_as_of(wh, as_of)
-    root = store_root_for(spark, f"streaming_monitor_alerts/{day.isoformat()}", location)
+    root = state or store_root_for(spark, f"streaming_monitor_alerts/{day.isoformat()}", location)
     query = start_monitor_alerts(fact_stream(spark, location), wh, day, root, threshold, True)
     query.awaitTermination()
     return published_alerts(spark, root)

@@ -60,14 +60,8 @@ def test_weighted_sums_equal_the_literal_join(make_warehouse, data):
         )
     )
     expected = normalise(literal.collect())
-    # A bound of one row forces the pre-aggregation ahead of the client and provider
-    # joins; the default bound joins every line to them directly.
-    for bound in (star.BROADCAST_MAX_ROWS, 1):
-        weighted = star.weighted_sums(
-            star.weighted_lines(wh, eligible=None, broadcast_max_rows=bound),
-            ["client", "product", "month_id"],
-        ).withColumn("charges", F.col("charges").cast("double"))
-        assert normalise(weighted.collect()) == expected
+    weighted = star.weighted_sums(star.weighted_lines(wh, eligible=None), ["client", "product", "month_id"])
+    assert normalise(weighted.withColumn("charges", F.col("charges").cast("double")).collect()) == expected
 
 
 def test_daily_sums_add_up_to_monthly(spark, sf001):

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from conftest import assert_same
+from pyspark.sql import types as T
 
+from volumewatch import schemas
 from volumewatch.plans import quality
 
 CASES = [
@@ -29,18 +33,32 @@ def test_odd_copy_has_orphans_and_repeats(spark):
     if not os.path.isdir(odd):
         pytest.skip("no odd copy of the tables")
     audit = {r.dimension: r for r in quality.dropped_claims_audit(spark, odd).collect()}
-    assert audit == {r.dimension: r for r in quality.dropped_claims_audit(spark, odd, broadcast_max_rows=1).collect()}
     assert len(audit) == 10
     assert audit["dim_date"].orphan_keys > 0
     assert len({r.lines for r in audit.values()}) == 1
 
 
-def test_repeated_keys_of_large_dimensions_are_counted_per_key(spark, sf001, duck_sf001):
-    df = quality.repeated_dimension_keys(spark, sf001, broadcast_max_rows=1)
-    assert_same(df, duck_sf001, quality.REPEATED_DIMENSION_KEYS_SQL)
+@pytest.mark.parametrize("fn,sql", CASES[:4], ids=[f.__name__ for f, _ in CASES[:4]])
+def test_shuffle_joins_give_the_same_rows(spark, sf001, duck_sf001, fn, sql):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_same(fn(spark, sf001), duck_sf001, sql)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_copies_that_differ_only_in_where_a_null_stands(spark, tmp_path):
+    names = schemas.FACT_CLAIM.fieldNames()
+    loaded = dt.datetime(2025, 10, 1)
 
+    def row(claim_id, **values):
+        return tuple(({"claim_id": claim_id, "loaded_at": loaded} | values).get(n) for n in names)
 
-def test_audit_counts_large_dimensions_per_key(spark, sf001, duck_sf001):
-    # A bound of one row sends the client and provider keys through the per-key
-    # counts instead of the broadcast join.
-    assert_same(quality.dropped_claims_audit(spark, sf001, broadcast_max_rows=1), duck_sf001, quality.DROPPED_CLAIMS_AUDIT_SQL)
+    rows = [row(1, dimclientkey=7), row(1, dimproviderkey=7), row(2, dimclientkey=7), row(2, dimclientkey=7), row(3)]
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in schemas.FACT_CLAIM])
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/fact_claim.parquet")
+    for name, dim in schemas.WAREHOUSE_TABLES.items():
+        if name != "fact_claim":
+            spark.createDataFrame([], dim).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = quality.repeated_claim_lines(spark, str(tmp_path)).collect()
+    assert {(r.claim_id, r.copies, r.identical) for r in found} == {(1, 2, False), (2, 2, True)}

@@ -124,7 +124,7 @@ def test_store_replace_matches_null_keys(spark):
     store.replace_rows(spark.createDataFrame([("a", 1), (None, 2)], schema), "0")
     store.replace_rows(spark.createDataFrame([(None, 5)], schema), "1")
     assert {tuple(r) for r in store.read().collect()} == {("a", 1), (None, 5)}
-    assert store.tokens() == {"0", "1"}
+    assert store.holds("0") and store.holds("1") and not store.holds("2")
 
 
 def test_page_store_upserts_to_the_latest_response(spark, sf001):

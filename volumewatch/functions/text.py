@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,3 +60,26 @@ def parse_count(text: Column) -> Column:
 def report_line(template: str, *cols: Column) -> Column:
     """Format a printed report line from columns (``%s`` and ``%d`` placeholders)."""
     return F.format_string(template, *cols)
+
+
+# A word: a longest run of letters, combining marks and digits.
+WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
+
+
+def compose_lower(text: Column) -> Column:
+    """Text in composed form (NFC) and lower case."""
+
+    @F.pandas_udf("string")
+    def composed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t).lower())
+
+    return composed(text)
+
+
+def name_words(name: Column) -> Column:
+    """The words of a name in composed form and lower case, in order."""
+    return F.regexp_extract_all(compose_lower(name), F.lit(WORD_PATTERN), F.lit(0))
+
+
+# Python workers need not have this package installed: the code travels with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,6 +3,7 @@
     python -m volumewatch.jobs monthly-monitor --warehouse DIR --output DIR [--as-of DATE]
     python -m volumewatch.jobs daily-monitor   --warehouse DIR --output DIR [--as-of DATE]
     python -m volumewatch.jobs ranking         --fetch-log DIR --output DIR
+    python -m volumewatch.jobs crawl           --list-pages FILE --fetch-log DIR --output DIR
 
 ``--as-of`` defaults to today. The monitors write their segmented report to
 ``<output>/report`` (one part per sheet, replacing the previous run); the daily
@@ -17,9 +18,11 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from volumewatch.functions.dates import as_date
-from volumewatch.plans import daily, monthly, ranking, totals
+from volumewatch.operators.ranking import error_log
+from volumewatch.plans import crawl, daily, monthly, ranking, totals
 from volumewatch.plans.common import DEFAULT_THRESHOLD
 from volumewatch.session import build_session
 from volumewatch.sources.report import write_report
@@ -73,10 +76,15 @@ def run_daily_monitor(
 def run_ranking(spark: SparkSession, fetch_log: str, output: str, k: int = 5) -> None:
     """Rank the listed names over the fetch log as it stands, and write the top k,
     the failed lookups and the printed report lines."""
+    write_ranking(ranking.score_fetch_log(spark, fetch_log), output, k)
+
+
+def write_ranking(scored: DataFrame, output: str, k: int = 5) -> None:
+    """Write the three outputs of the ranking, all from the same scored names."""
     base = output.rstrip("/")
-    ranking.popularity_ranking(spark, fetch_log, k).write.mode("overwrite").parquet(f"{base}/top")
-    ranking.lookup_error_log(spark, fetch_log).write.mode("overwrite").parquet(f"{base}/errors")
-    ranking.ranking_report_lines(spark, fetch_log, k).write.mode("overwrite").parquet(f"{base}/lines")
+    ranking.top_names(scored, k).write.mode("overwrite").parquet(f"{base}/top")
+    error_log(scored).write.mode("overwrite").parquet(f"{base}/errors")
+    ranking.report_lines(scored, k).write.mode("overwrite").parquet(f"{base}/lines")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -89,6 +97,12 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--as-of", default=None, help="report date, default today")
         p.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
         p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    p = sub.add_parser("crawl")
+    p.add_argument("--list-pages", required=True, help="text file or folder with one list page URL a line")
+    p.add_argument("--fetch-log", required=True, help="folder that keeps every response; a stopped run resumes from it")
+    p.add_argument("--output", required=True)
+    p.add_argument("--k", type=int, default=5)
+    p.add_argument("--concurrency", type=int, default=8, help="requests in flight at once")
     p = sub.add_parser("ranking")
     p.add_argument("--fetch-log", required=True)
     p.add_argument("--output", required=True)
@@ -114,6 +128,10 @@ def main(argv: list[str] | None = None) -> None:
         volume.streaming_monitor_alerts(spark, args.source, args.as_of, state=args.state)
     elif args.job == "stream-page-hits":
         page_hits.streaming_page_hits(spark, args.source, state=args.state)
+    elif args.job == "crawl":
+        urls = spark.read.text(args.list_pages).select(F.col("value").alias("url"))
+        scored = crawl.crawl_names(urls, args.fetch_log, crawl.over_http(args.concurrency))
+        write_ranking(scored, args.output, args.k)
     else:
         run_ranking(spark, args.fetch_log, args.output, args.k)
 

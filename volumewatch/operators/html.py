@@ -26,7 +26,8 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Elements that never hold content, so they open nothing.
 VOID_ELEMENTS = frozenset(
@@ -182,6 +183,29 @@ def extract_links(pages: DataFrame) -> DataFrame:
     )
 
 
+def first_link(body: Column, content_type: Column, marker: str) -> Column:
+    """``struct<missing_href boolean, text string>`` of one page, parsed once.
+
+    ``missing_href`` tells whether any ``a`` element lacks a target; ``text`` is that of
+    the first link whose target contains ``marker`` (case-sensitive), NULL without one.
+    A NULL body has no links.
+    """
+
+    @F.pandas_udf("missing_href boolean, text string")
+    def summary(bodies: pd.Series, types: pd.Series) -> pd.DataFrame:
+        rows = []
+        for raw, declared in zip(bodies, types):
+            links = []
+            if raw is not None:
+                links = collect_elements(decode_body(raw, None if pd.isna(declared) else declared), ("a",))
+            targets = [(attrs.get("href"), text) for _, attrs, text in links]
+            found = next((text for href, text in targets if href is not None and marker in href), None)
+            rows.append((any(href is None for href, _ in targets), found))
+        return pd.DataFrame(rows, columns=["missing_href", "text"])
+
+    return summary(body, content_type)
+
+
 # The functions above run in Python workers, which need not have this package
 # installed: their code travels with each task instead of being imported there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volumewatch.functions.text import contains_text, parse_count
+from volumewatch.operators.html import first_link
 
 LATEST_COLUMNS = [
     "url",
@@ -73,26 +74,25 @@ def require_usable(pages: DataFrame, what: str = "list page") -> DataFrame:
     return pages.withColumn("body", F.when(usable, F.col("body")).otherwise(F.raise_error(message)))
 
 
-def first_matching_link(links: DataFrame, marker: str) -> DataFrame:
-    """Per page: whether any link lacks an href, and the first link (document order)
-    whose href contains ``marker`` case-sensitively."""
-    matching = F.when(F.col("href").contains(marker), F.struct("pos", "text"))
-    return links.groupBy("url").agg(
-        F.max(F.col("href").isNull()).alias("missing_href"),
-        F.min(matching).alias("first_match"),
-    )
+def with_first_link(latest: DataFrame, marker: str) -> DataFrame:
+    """Add ``link``, the summary of ``html.first_link``, to latest responses; the page
+    itself goes, so nothing after the parser carries its bytes."""
+    body = F.when(F.col("good"), F.col("body"))
+    return latest.withColumn("link", first_link(body, F.col("content_type"), marker)).drop("body")
+
 
+def page_count(strict_href: bool = True) -> tuple[Column, Column]:
+    """``hits`` and ``reason`` of a statistics page, from the columns of ``with_first_link``.
 
-def count_from_page(latest: DataFrame, per_page: DataFrame) -> DataFrame:
-    """``url, hits, reason`` for statistics pages, from their latest response and the
-    per-page link summary of ``first_matching_link``."""
-    joined = latest.join(per_page, "url", "left")
-    parsed = parse_count(F.col("first_match.text"))
+    With ``strict_href`` a page holding any link without a target counts as unreadable;
+    without it such links are passed over.
+    """
+    parsed = parse_count(F.col("link.text"))
     reason = (
         F.when(F.col("error").isNotNull() | F.col("status").isNull(), F.lit("request error"))
         .when(~F.col("good"), F.lit("no count found"))
-        .when(F.coalesce(F.col("missing_href"), F.lit(False)), F.lit("processing error"))
-        .when(F.col("first_match").isNull(), F.lit("no count found"))
+        .when(F.col("link.missing_href") & F.lit(strict_href), F.lit("processing error"))
+        .when(F.col("link.text").isNull(), F.lit("no count found"))
         .when(parsed.isNull(), F.lit("unparsable count"))
     )
-    return joined.select("url", F.when(reason.isNull(), parsed).alias("hits"), reason.alias("reason"))
+    return F.when(reason.isNull(), parsed), reason

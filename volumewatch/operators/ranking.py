@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from volumewatch.functions.measures import default_missing
 from volumewatch.functions.text import build_url, split_lines, strip_text
+from volumewatch.session import reliable_checkpoint
 
 
 def popularity_order() -> list:
@@ -36,14 +37,17 @@ def distinct_names(lines: DataFrame) -> DataFrame:
 def lookup_hits(names: DataFrame, hits: DataFrame, url_prefix: str) -> DataFrame:
     """Attach each name's statistics URL and count; keep names without a page.
 
-    ``hits`` is ``url, hits, reason``; a name whose URL has no row gets the reason
+    ``hits`` is ``url, hits, reason``, and any further columns stay; a name whose URL has no row gets the reason
     'not fetched', and every missing count becomes -1.
     """
     scored = names.withColumn("url", build_url(url_prefix, F.col("name"))).join(
         hits.withColumn("_fetched", F.lit(True)), "url", "left"
     )
     reason = F.when(F.col("_fetched").isNull(), F.lit("not fetched")).otherwise(F.col("reason"))
-    return scored.select("name", "url", default_missing(F.col("hits")).alias("hits"), reason.alias("reason"))
+    further = [c for c in hits.columns if c not in ("url", "hits", "reason")]
+    return scored.select(
+        "name", "url", default_missing(F.col("hits")).alias("hits"), reason.alias("reason"), *further
+    )
 
 
 def sort_by_hits(df: DataFrame) -> DataFrame:
@@ -61,6 +65,30 @@ def top_k(scored: DataFrame, k: int = 5) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*popularity_order())).cast("int"))
 
 
+def place_all(df: DataFrame, column: str, order: list | None = None) -> DataFrame:
+    """Number every row from 1 in ``order`` (by default the popularity order) as ``column``.
+
+    The rows are sorted across tasks and written once; a row's place is its position in its
+    partition plus the sizes of the partitions before it, so no task ever holds all rows.
+    """
+    position = F.monotonically_increasing_id()
+    in_partition = F.lit((1 << 33) - 1)
+    placed = (
+        reliable_checkpoint(df.orderBy(*(order or popularity_order())))
+        .withColumn("_position", position)
+        .withColumn("_partition", F.shiftright("_position", 33))
+    )
+    earlier = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_partition").agg(F.count(F.lit(1)).alias("_rows"))
+    before = sizes.select("_partition", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_position").bitwiseAND(in_partition) + 1
+    return (
+        placed.join(F.broadcast(before), "_partition")
+        .withColumn(column, place.cast("bigint"))
+        .drop("_partition", "_position", "_before")
+    )
+
+
 def error_log(scored: DataFrame) -> DataFrame:
     """The failed lookups of scored names: name, url and reason."""
     return scored.where(F.col("reason").isNotNull()).select("name", "url", "reason")

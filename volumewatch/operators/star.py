@@ -13,11 +13,9 @@ Two shapes are offered:
   reduced to ``key, column -> copies``.
 
 A NULL key or a key with no dimension row drops the fact row in both shapes (inner
-joins). The fixed-size dimensions fall under the broadcast size threshold that
-Catalyst checks against its size estimate. The client and provider key tables, which
-grow with the data, are broadcast when a row count proves them small; beyond that
-bound they get a shuffle join, where adaptive execution splits a skewed partition
-(one client may hold a third of all lines) at run time.
+joins). Spark chooses each join by the bytes of the dimension: it broadcasts small ones,
+and where it shuffles, adaptive execution splits a skewed partition (one client may hold
+a third of all lines) at run time.
 """
 
 from __future__ import annotations
@@ -61,24 +59,6 @@ CONFORMED_COLUMNS = (
     "allowed",
 )
 
-# Dimensions whose row count grows with the data. Their key tables are broadcast only
-# when a row count proves them small; otherwise Spark's shuffle join (with adaptive
-# skew splitting) joins them.
-GROWING_DIMENSIONS = ("dim_client", "dim_provider")
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(
-    wh: Warehouse, name: str, side: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """``side`` (derived from dimension ``name``) marked for broadcast when the
-    dimension grows with the data and its row count is within ``max_rows``; fixed-size
-    dimensions are left to Spark's own size check."""
-    if max_rows and name in GROWING_DIMENSIONS and wh.dim_rows(name) <= max_rows:
-        return F.broadcast(side)
-    return side
-
-
 # The dimensions that only filter and multiply the weighted lines.
 WEIGHT_ONLY_DIMENSIONS = (
     "dim_discount_method",
@@ -95,7 +75,7 @@ def _join_dimension(wh: Warehouse, fact: DataFrame, name: str, columns: dict[str
     side = wh.dim(name).select(
         F.col(dim_key).alias(fact_key), *[F.col(src).alias(dst) for dst, src in columns.items()]
     )
-    return fact.join(bounded_broadcast(wh, name, side), fact_key, "inner")
+    return fact.join(side, fact_key, "inner")
 
 
 def conformed_lines(wh: Warehouse) -> DataFrame:
@@ -163,32 +143,23 @@ def weighted_lines(
     product: Callable[[Column], Column] | None = None,
     with_week: bool = False,
     with_loaded_at: bool = False,
-    broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
+    attributes: dict[str, str] | None = None,
 ) -> DataFrame:
-    """The joined claim lines with pre-weighted measures, grouped by what the volume
-    reports read.
+    """The joined claim lines with pre-weighted measures.
 
-    Output: ``date_day, month_id[, week_id], client, product[, loaded_at],
+    Output: ``date_day, month_id[, week_id], client, product[, loaded_at][, attributes],
     claims_w, charges_w, lines_w`` where ``claims_w`` is ``claim_count * weight``,
     ``charges_w`` is ``allowed * weight`` (exact decimal) and ``lines_w`` is
     ``weight``, the number of rows the literal star join yields for a fact row.
     Summing them over any grouping of the output columns equals summing over the
-    literal join. A row may stand for several fact rows; callers only sum.
+    literal join.
 
     ``eligible`` filters on ``claim_eligible`` before the join (None keeps every
     line that joins). ``date_from``/``date_to`` restrict the received day, both ends
     inclusive; the matching date-key range is also pushed into the fact scan so
     Parquet row groups outside it are skipped. ``client`` and ``product`` optionally
-    transform the series columns (to fold spellings).
-
-    The fixed-size dimensions are joined first. When the client or provider key
-    table is larger than ``broadcast_max_rows``, the lines are pre-aggregated by
-    their report columns and those two keys before the shuffle joins, so the
-    shuffle carries one row per day, product, client key and provider key rather
-    than one per claim line, and a hot client shrinks to its distinct combinations.
-    ``broadcast_max_rows=None`` leaves every join choice to Spark and does not
-    pre-aggregate; a streaming fact is never pre-aggregated (a streaming
-    aggregation cannot feed a join).
+    transform the series columns (to fold spellings). ``attributes`` names one further
+    column to carry for each dimension in it.
     """
     fact = wh.fact_claim
     calendar = wh.dim("dim_date")
@@ -207,7 +178,7 @@ def weighted_lines(
         date_columns["week_id"] = F.col("date_week_id")
     client_col = F.col("client_parent_name_short")
     product_col = F.col("product")
-    fixed_dims: list[tuple[str, dict[str, Column], Column | None]] = [
+    dims: list[tuple[str, dict[str, Column], Column | None]] = [
         ("dim_date", date_columns, None),
         (
             "dim_claim_eligible",
@@ -216,63 +187,36 @@ def weighted_lines(
         ),
         ("dim_product", {"product": product(product_col) if product else product_col}, None),
     ]
-    fixed_dims += [(n, {}, None) for n in WEIGHT_ONLY_DIMENSIONS if n not in GROWING_DIMENSIONS]
-    growing_dims: list[tuple[str, dict[str, Column], Column | None]] = [
-        ("dim_client", {"client": client(client_col) if client else client_col}, None),
-        ("dim_provider", {}, None),
-    ]
+    dims.append(("dim_client", {"client": client(client_col) if client else client_col}, None))
+    dims += [(name, {}, None) for name in WEIGHT_ONLY_DIMENSIONS]
+    attributes = attributes or {}
 
     keep = ["claim_count", F.col("cm_allowed").alias("allowed")]
     if with_loaded_at:
         keep.append("loaded_at")
     lines = fact.select(*keep, *[fact_key for fact_key, _ in DIMENSION_KEYS.values()])
-
-    def join_copies(lines: DataFrame, dims, step: int) -> tuple[DataFrame, list[str]]:
-        names = []
-        for name, columns, where in dims:
-            fact_key, dim_key = DIMENSION_KEYS[name]
-            # The window itself is enforced by joining the filtered calendar; the key
-            # range pushed into the fact scan above only skips row groups.
-            source = calendar if name == "dim_date" else wh.dim(name)
-            copies = _copies(source, dim_key, columns, where).withColumnRenamed(
-                dim_key, fact_key
-            ).withColumnRenamed("copies", f"_copies{step}")
-            copies = bounded_broadcast(wh, name, copies, broadcast_max_rows)
-            lines = lines.join(copies, fact_key, "inner")
-            names.append(f"_copies{step}")
-            step += 1
-        return lines, names
-
-    def weighted(copy_cols: list[str], claims: Column, charges: Column, count: Column) -> dict[str, Column]:
-        weight = F.lit(1).cast("bigint")
-        for c in copy_cols:
-            weight = weight * F.col(c)
-        return {
-            "claims_w": claims * weight,
-            "charges_w": charges * weight.cast("decimal(20,0)"),
-            "lines_w": count * weight,
-        }
-
-    date_cols = ["date_day", "month_id"] + (["week_id"] if with_week else [])
-    loaded_cols = ["loaded_at"] if with_loaded_at else []
-    report_cols = [*date_cols, "product", *loaded_cols]
-    lines, fixed_copies = join_copies(lines, fixed_dims, 0)
-    measures = weighted(
-        fixed_copies, F.col("claim_count"), F.col("allowed"), F.lit(1).cast("bigint")
-    )
-    growing_keys = [DIMENSION_KEYS[name][0] for name, _, _ in growing_dims]
-    lines = lines.select(*report_cols, *growing_keys, *[m.alias(n) for n, m in measures.items()])
-    pre_aggregate = not lines.isStreaming and broadcast_max_rows is not None and any(
-        wh.dim_rows(name) > broadcast_max_rows for name, _, _ in growing_dims
+    weight = F.lit(1).cast("bigint")
+    for step, (name, columns, where) in enumerate(dims):
+        fact_key, dim_key = DIMENSION_KEYS[name]
+        if name in attributes:
+            columns = columns | {attributes[name]: F.col(attributes[name])}
+        # The window itself is enforced by joining the filtered calendar; the key
+        # range pushed into the fact scan above only skips row groups.
+        copies = _copies(calendar if name == "dim_date" else wh.dim(name), dim_key, columns, where)
+        copies = copies.withColumnsRenamed({dim_key: fact_key, "copies": f"_copies{step}"})
+        lines = lines.join(copies, fact_key, "inner")
+        weight = weight * F.col(f"_copies{step}")
+
+    return lines.select(
+        *[c for c in ("date_day", "month_id", "week_id") if c != "week_id" or with_week],
+        "client",
+        "product",
+        *(["loaded_at"] if with_loaded_at else []),
+        *attributes.values(),
+        (F.col("claim_count") * weight).alias("claims_w"),
+        (F.col("allowed") * weight.cast("decimal(20,0)")).alias("charges_w"),
+        weight.alias("lines_w"),
     )
-    if pre_aggregate:
-        lines = lines.groupBy(*report_cols, *growing_keys).agg(
-            *[F.sum(n).alias(n) for n in measures]
-        )
-    lines, growing_copies = join_copies(lines, growing_dims, len(fixed_copies))
-    measures = weighted(growing_copies, F.col("claims_w"), F.col("charges_w"), F.col("lines_w"))
-    out = [*date_cols, "client", "product", *loaded_cols]
-    return lines.select(*out, *[m.alias(n) for n, m in measures.items()])
 
 
 def weighted_sums(weighted: DataFrame, keys: list[str]) -> DataFrame:

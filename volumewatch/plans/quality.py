@@ -21,87 +21,40 @@ def conformed_claim_lines(spark: SparkSession, location: str) -> DataFrame:
     return star.conformed_lines(scan_tables(spark, location))
 
 
-def dropped_claims_audit(
-    spark: SparkSession, location: str, broadcast_max_rows: int = star.BROADCAST_MAX_ROWS
-) -> DataFrame:
+def dropped_claims_audit(spark: SparkSession, location: str) -> DataFrame:
     """Per dimension, the fact rows the star join drops for a NULL key and for a key
     with no dimension row; each dimension is judged on its own.
 
     One scan of the fact's key columns: each key is left-joined to the distinct keys
-    of its dimension (broadcast) and all counts come out of a single aggregate,
-    unpivoted to one row per dimension. A growing dimension over
-    ``broadcast_max_rows`` rows is instead matched against the fact's line count per key (partially aggregated
-    before the shuffle, so a hot key moves as one row per map task), and its orphan
-    count is merged in by dimension name.
+    of its dimension and all counts come out of a single aggregate, unpivoted to one
+    row per dimension.
     """
     wh = scan_tables(spark, location)
-    names = list(DIMENSION_KEYS)
-    large = [n for n in names if n in star.GROWING_DIMENSIONS and wh.dim_rows(n) > broadcast_max_rows]
-    fact = wh.fact_claim.select(*[DIMENSION_KEYS[n][0] for n in names])
-
-    def known_keys(name: str, flag: str) -> DataFrame:
-        fact_key, dim_key = DIMENSION_KEYS[name]
-        return (
-            wh.dim(name)
-            .where(F.col(dim_key).isNotNull())
-            .select(F.col(dim_key).alias(fact_key))
-            .distinct()
-            .withColumn(flag, F.lit(True))
-        )
-
-    joined = fact
-    for i, name in enumerate(names):
-        if name not in large:
-            known = star.bounded_broadcast(wh, name, known_keys(name, f"_known{i}"), broadcast_max_rows)
-            joined = joined.join(known, DIMENSION_KEYS[name][0], "left")
+    joined = wh.fact_claim.select(*[fact_key for fact_key, _ in DIMENSION_KEYS.values()])
     counts = [F.count(F.lit(1)).alias("lines")]
-    for i, name in enumerate(names):
-        key = F.col(DIMENSION_KEYS[name][0])
+    rows = []
+    for i, (name, (fact_key, dim_key)) in enumerate(DIMENSION_KEYS.items()):
+        known = wh.dim(name).where(F.col(dim_key).isNotNull()).select(F.col(dim_key).alias(fact_key)).distinct()
+        joined = joined.join(known.withColumn(f"_known{i}", F.lit(True)), fact_key, "left")
+        key = F.col(fact_key)
         counts.append(F.count_if(key.isNull()).alias(f"null{i}"))
-        orphan = F.lit(0) if name in large else F.count_if(key.isNotNull() & F.col(f"_known{i}").isNull())
-        counts.append(orphan.cast("bigint").alias(f"orphan{i}"))
-    rows = F.array(
-        *[
+        counts.append(F.count_if(key.isNotNull() & F.col(f"_known{i}").isNull()).alias(f"orphan{i}"))
+        rows.append(
             F.struct(
                 F.lit(name).alias("dimension"),
                 F.col(f"null{i}").alias("null_keys"),
                 F.col(f"orphan{i}").alias("orphan_keys"),
                 F.col("lines").alias("lines"),
             )
-            for i, name in enumerate(names)
-        ]
-    )
-    audit = joined.agg(*counts).select(F.inline(rows))
-    if not large:
-        return audit
-    for name in large:
-        fact_key = DIMENSION_KEYS[name][0]
-        per_key = fact.where(F.col(fact_key).isNotNull()).groupBy(fact_key).agg(F.count(F.lit(1)).alias("n"))
-        orphans = per_key.join(known_keys(name, "_known"), fact_key, "left").agg(
-            F.lit(name).alias("dimension"),
-            F.lit(0).cast("bigint").alias("null_keys"),
-            F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_keys"),
-            F.lit(0).cast("bigint").alias("lines"),
         )
-        audit = audit.unionByName(orphans)
-    order = F.array(*[F.lit(n) for n in names])
-    return (
-        audit.groupBy("dimension")
-        .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("null_keys", "orphan_keys", "lines")])
-        .orderBy(F.array_position(order, F.col("dimension")))
-    )
+    return joined.agg(*counts).select(F.inline(F.array(*rows)))
 
 
-def repeated_dimension_keys(
-    spark: SparkSession, location: str, broadcast_max_rows: int = star.BROADCAST_MAX_ROWS
-) -> DataFrame:
+def repeated_dimension_keys(spark: SparkSession, location: str) -> DataFrame:
     """Dimension keys present in two or more rows of their dimension, with the fact
     rows that carry them (each of which the star join repeats ``copies`` times).
 
-    The fact's key column is semi-joined to the repeated keys, broadcast, before it
-    is counted. For a growing dimension over ``broadcast_max_rows`` rows the fact's
-    lines are counted per key first (partial aggregation makes a hot key one row per
-    map task) and the counts are joined to the repeated keys.
+    The fact's key column is semi-joined to the repeated keys before it is counted.
     """
     wh = scan_tables(spark, location)
     parts = []
@@ -113,13 +66,12 @@ def repeated_dimension_keys(
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
         )
-        keys = wh.fact_claim.select(F.col(fact_key).alias("key_value")).where(F.col("key_value").isNotNull())
-        if name in star.GROWING_DIMENSIONS and wh.dim_rows(name) > broadcast_max_rows:
-            candidates = keys
-        else:
-            wanted = star.bounded_broadcast(wh, name, repeated.select("key_value"), broadcast_max_rows)
-            candidates = keys.join(wanted, "key_value", "left_semi")
-        lines = candidates.groupBy("key_value").agg(F.count(F.lit(1)).alias("fact_lines"))
+        keys = wh.fact_claim.select(F.col(fact_key).alias("key_value"))
+        lines = (
+            keys.join(repeated.select("key_value"), "key_value", "left_semi")
+            .groupBy("key_value")
+            .agg(F.count(F.lit(1)).alias("fact_lines"))
+        )
         parts.append(
             repeated.join(lines, "key_value", "left").select(
                 F.lit(name).alias("dimension"),
@@ -135,18 +87,20 @@ def repeated_claim_lines(spark: SparkSession, location: str) -> DataFrame:
     """Claim line ids delivered more than once, whether all copies are identical
     (NULLs equal), and the first and last load times.
 
-    One shuffle by claim id; ``min(row) <=> max(row)`` over the copies is true exactly
-    when every copy is equal in every column.
+    Copies are compared by two 64-bit hashes of the whole row, NULL positions included,
+    so one hash aggregation decides it and no full row is shuffled or sorted.
     """
     fact = scan_tables(spark, location).fact_claim
     others = [c for c in FACT_CLAIM.fieldNames() if c != "claim_id"]
-    row = F.struct(*others)
+    absent = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in others])
+    hashed = fact.select(
+        "claim_id", "loaded_at", *[F.xxhash64(F.lit(i), absent, *others).alias(f"_hash{i}") for i in range(2)]
+    )
     return (
-        fact.groupBy("claim_id")
+        hashed.groupBy("claim_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.min(row).alias("_lo"),
-            F.max(row).alias("_hi"),
+            *[(F.min(f"_hash{i}") == F.max(f"_hash{i}")).alias(f"_same{i}") for i in range(2)],
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
@@ -154,7 +108,7 @@ def repeated_claim_lines(spark: SparkSession, location: str) -> DataFrame:
         .select(
             "claim_id",
             "copies",
-            F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
+            (F.col("_same0") & F.col("_same1")).alias("identical"),
             "first_loaded_at",
             "last_loaded_at",
         )

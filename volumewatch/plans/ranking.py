@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from volumewatch import schemas
+from volumewatch.functions.measures import default_missing
+from volumewatch.functions.text import name_words
 from volumewatch.operators import html, pages, ranking
 from volumewatch.session import reliable_checkpoint
 from volumewatch.sources.store import Commit, KeyedStore
@@ -62,7 +64,7 @@ def upsert_page_store(store: KeyedStore, responses: DataFrame, token: str) -> Co
     whichever batch brought it, and attempts add up. A batch whose ``token`` is
     already committed is skipped, so a retried merge counts nothing twice.
     """
-    if token in store.tokens():
+    if store.holds(token):
         return store.head()
     base = store.head()
     fields = ["requested_at", "response_id", "status", "content_type", "body", "error"]
@@ -112,17 +114,26 @@ def list_page_names(spark: SparkSession, location: str, prefix: str = LIST_PAGE_
     return extract_names(_latest(spark, location), prefix)
 
 
-def extract_hits(latest: DataFrame, marker: str = SIXTY_DAY_MARKER, prefix: str = STATS_URL_PREFIX) -> DataFrame:
-    stats = pages.under(latest, prefix)
-    links = html.extract_links(stats.where("good"))
-    return pages.count_from_page(stats, pages.first_matching_link(links, marker))
+def extract_hits(
+    latest: DataFrame, marker: str = SIXTY_DAY_MARKER, prefix: str = STATS_URL_PREFIX, strict_href: bool = True
+) -> DataFrame:
+    """``url, hits, reason`` of each statistics page; every page is read and parsed once."""
+    hits, reason = pages.page_count(strict_href)
+    read = pages.with_first_link(pages.under(latest, prefix), marker)
+    return read.select("url", hits.alias("hits"), reason.alias("reason"))
 
 
 def stats_page_hits(
-    spark: SparkSession, location: str, marker: str = SIXTY_DAY_MARKER, prefix: str = STATS_URL_PREFIX
+    spark: SparkSession,
+    location: str,
+    marker: str = SIXTY_DAY_MARKER,
+    prefix: str = STATS_URL_PREFIX,
+    strict_href: bool = True,
 ) -> DataFrame:
-    """The 60-day count of each statistics page's latest copy, or why it is missing."""
-    return extract_hits(_latest(spark, location), marker, prefix)
+    """The 60-day count of each statistics page's latest copy, or why it is missing.
+
+    ``strict_href=False`` also reads pages that hold a link without a target."""
+    return extract_hits(_latest(spark, location), marker, prefix, strict_href)
 
 
 def scored_names(latest: DataFrame) -> DataFrame:
@@ -135,13 +146,22 @@ def name_hits(spark: SparkSession, location: str) -> DataFrame:
     return ranking.sort_by_hits(scored_names(_latest(spark, location)))
 
 
-def popularity_ranking(spark: SparkSession, location: str, k: int = DEFAULT_K) -> DataFrame:
-    """The k most viewed names, ranked, with the number of names scored -1 overall."""
-    scored = reliable_checkpoint(scored_names(_latest(spark, location)))
+def score_fetch_log(spark: SparkSession, location: str) -> DataFrame:
+    """The scored names of a fetch log as it stands, written once for several outputs."""
+    return reliable_checkpoint(scored_names(_latest(spark, location)))
+
+
+def top_names(scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The k most viewed of the scored names, with the number of names scored -1 overall."""
     missing = ranking.count_missing(scored).select("missing").scalar()
     return ranking.top_k(scored, k).select("rank", "name", "hits", missing.alias("missing"))
 
 
+def popularity_ranking(spark: SparkSession, location: str, k: int = DEFAULT_K) -> DataFrame:
+    """The k most viewed names, ranked, with the number of names scored -1 overall."""
+    return top_names(score_fetch_log(spark, location), k)
+
+
 def lookup_error_log(spark: SparkSession, location: str) -> DataFrame:
     """Each listed name without a count, its URL and the reason."""
     return ranking.error_log(scored_names(_latest(spark, location)))
@@ -152,9 +172,8 @@ def missing_lookup_count(spark: SparkSession, location: str) -> DataFrame:
     return ranking.count_missing(scored_names(_latest(spark, location)))
 
 
-def ranking_report_lines(spark: SparkSession, location: str, k: int = DEFAULT_K) -> DataFrame:
-    """The printed report as numbered lines: heading, one line per top name, summary."""
-    scored = reliable_checkpoint(scored_names(_latest(spark, location)))
+def report_lines(scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The printed report of the scored names: heading, one line per top name, summary."""
     counts = ranking.count_missing(scored)
     heading = counts.select(F.lit(1).alias("line_no"), F.lit(REPORT_HEADING).alias("line"))
     body = ranking.top_k(scored, k).select(
@@ -168,6 +187,62 @@ def ranking_report_lines(spark: SparkSession, location: str, k: int = DEFAULT_K)
     return heading.unionByName(body).unionByName(footer)
 
 
+def ranking_report_lines(spark: SparkSession, location: str, k: int = DEFAULT_K) -> DataFrame:
+    """The printed report as numbered lines."""
+    return report_lines(score_fetch_log(spark, location), k)
+
+
+def recovered_name_hits(spark: SparkSession, location: str) -> DataFrame:
+    """Names whose count is lost only because some link on their page has no target, with
+    the count and the places among all names they would move between.
+
+    Each page is parsed once and judged both ways.
+    """
+    latest = _latest(spark, location)
+    hits, reason = pages.page_count()
+    lenient_hits, lenient_reason = pages.page_count(strict_href=False)
+    read = pages.with_first_link(pages.under(latest, STATS_URL_PREFIX), SIXTY_DAY_MARKER).select(
+        "url",
+        hits.alias("hits"),
+        reason.alias("reason"),
+        default_missing(lenient_hits).alias("lenient_hits"),
+        ((reason == "processing error") & lenient_reason.isNull()).alias("recovered"),
+    )
+    scored = reliable_checkpoint(ranking.lookup_hits(extract_names(latest), read, STATS_URL_PREFIX))
+    before = ranking.place_all(scored.select("name", "hits", "recovered"), "rank_before")
+    lenient = default_missing(F.col("lenient_hits")).alias("hits")
+    after = ranking.place_all(scored.select("name", lenient, "recovered"), "rank_after")
+    return (
+        after.where("recovered")
+        .join(before.where("recovered").select("name", "rank_before"), "name")
+        .select("name", "hits", "rank_before", "rank_after")
+    )
+
+
+def missing_name_matches(spark: SparkSession, location: str) -> DataFrame:
+    """Counted names found inside listed names without a count, such as one person of a pair.
+
+    A found name matches when its words stand side by side, in order, in the missing one.
+    Every run of words of a missing name, in a length that some found name has, is
+    looked up among the found names by an equality join.
+    """
+    scored = reliable_checkpoint(scored_names(_latest(spark, location)).select("name", "hits", "reason"))
+    words = scored.withColumn("words", name_words(F.col("name"))).where(F.size("words") > 0)
+    found = words.where("reason IS NULL").select(
+        F.col("name").alias("found_name"), "hits", F.concat_ws(" ", "words").alias("run"), F.size("words").alias("n")
+    )
+    lengths = found.agg(F.collect_set("n")).scalar()
+    runs = (
+        words.where("reason IS NOT NULL")
+        .select("name", "words", F.explode(lengths).alias("n"))
+        .where(F.col("n") <= F.size("words"))
+        .select("name", "words", "n", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("n") + 1)).alias("start"))
+        .select("name", F.concat_ws(" ", F.slice("words", F.col("start"), F.col("n"))).alias("run"))
+        .distinct()
+    )
+    return runs.join(found, "run").select("name", "found_name", "hits")
+
+
 def stats_fetch_plan(spark: SparkSession, location: str) -> DataFrame:
     """One statistics URL per listed name, its attempts so far, and whether it still
     lacks a good response (so a stopped crawl can resume)."""

@@ -26,6 +26,9 @@ Response = tuple[int | None, str | None, bytes | None, str | None]
 Transport = Callable[[str, float], Response]
 
 DEFAULT_TIMEOUT = 30.0
+# Responses a task holds before it passes them on.
+HELD_BYTES = 2**24
+HELD_ROWS = 500
 
 
 def urllib_transport(url: str, timeout: float) -> Response:
@@ -45,31 +48,38 @@ def urllib_transport(url: str, timeout: float) -> Response:
         return None, None, None, str(err) or type(err).__name__
 
 
+def _table(rows: list[dict]) -> pd.DataFrame:
+    out = pd.DataFrame(rows)
+    out["status"] = out["status"].astype("Int32")
+    return out
+
+
 def _fetcher(transport: Transport, timeout: float):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for url in pdf["url"]:
-                requested_at = dt.datetime.now(dt.timezone.utc)
-                try:
-                    status, content_type, body, error = transport(url, timeout)
-                except Exception as err:  # a transport that raises still yields a row
-                    status, content_type, body, error = None, None, None, str(err) or type(err).__name__
-                rows.append(
-                    {
-                        "response_id": uuid.uuid4().int >> 65,
-                        "url": url,
-                        "requested_at": requested_at,
-                        "status": status,
-                        "content_type": content_type,
-                        "body": body,
-                        "error": error,
-                    }
-                )
-            if rows:
-                out = pd.DataFrame(rows)
-                out["status"] = out["status"].astype("Int32")
-                yield out
+        rows, held = [], 0
+        for url in (url for pdf in batches for url in pdf["url"]):
+            requested_at = dt.datetime.now(dt.timezone.utc)
+            try:
+                status, content_type, body, error = transport(url, timeout)
+            except Exception as err:  # a transport that raises still yields a row
+                status, content_type, body, error = None, None, None, str(err) or type(err).__name__
+            rows.append(
+                {
+                    "response_id": uuid.uuid4().int >> 65,
+                    "url": url,
+                    "requested_at": requested_at,
+                    "status": status,
+                    "content_type": content_type,
+                    "body": body,
+                    "error": error,
+                }
+            )
+            held += len(body or b"")
+            if held >= HELD_BYTES or len(rows) >= HELD_ROWS:
+                yield _table(rows)
+                rows, held = [], 0
+        if rows:
+            yield _table(rows)
 
     return fetch
 

@@ -43,22 +43,22 @@ class KeyedStore:
     def _version_path(self, version: int) -> str:
         return f"{self.root}/v={version}"
 
-    def commits(self) -> list[Commit]:
+    def _markers(self) -> DataFrame:
         try:
-            rows = self.spark.read.schema(_MARKER).parquet(f"{self.root}/_commits").collect()
+            return self.spark.read.schema(_MARKER).parquet(f"{self.root}/_commits")
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return []
-        return sorted((Commit(r.version, r.token) for r in rows), key=lambda c: c.version)
+            return self.spark.createDataFrame([], _MARKER)
 
     def head(self) -> Commit:
         """The current commit; version 0 (empty table) before the first one."""
-        commits = self.commits()
-        return commits[-1] if commits else Commit(0, None)
+        newest = self._markers().orderBy(F.desc("version")).first()
+        return Commit(newest["version"], newest["token"]) if newest else Commit(0, None)
 
-    def tokens(self) -> set[str]:
-        return {c.token for c in self.commits() if c.token is not None}
+    def holds(self, token: str) -> bool:
+        """Whether a run with this progress token is already committed."""
+        return not self._markers().where(F.col("token") == token).isEmpty()
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         commit = commit or self.head()

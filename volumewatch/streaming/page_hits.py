@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from volumewatch import schemas
-from volumewatch.operators import html, pages
+from volumewatch.operators import pages
 from volumewatch.plans.ranking import SIXTY_DAY_MARKER, STATS_URL_PREFIX
 from volumewatch.plans.totals import store_root_for
 from volumewatch.sources.store import KeyedStore
@@ -38,10 +38,9 @@ def hits_store(spark: SparkSession, root: str) -> KeyedStore:
 
 def batch_hits(responses: DataFrame, marker: str = SIXTY_DAY_MARKER, prefix: str = STATS_URL_PREFIX) -> DataFrame:
     """Per statistics URL in a batch: its latest response's order key and count."""
-    latest = pages.latest_responses(pages.under(responses, prefix))
-    links = html.extract_links(latest.where("good"))
-    counted = pages.count_from_page(latest, pages.first_matching_link(links, marker))
-    return latest.select("url", "requested_at", "response_id").join(counted, "url")
+    latest = pages.with_first_link(pages.latest_responses(pages.under(responses, prefix)), marker)
+    hits, reason = pages.page_count()
+    return latest.select("url", "requested_at", "response_id", hits.alias("hits"), reason.alias("reason"))
 
 
 def start_page_hits(

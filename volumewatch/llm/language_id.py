@@ -94,13 +94,21 @@ def train_language_model(docs: DataFrame, sample_per_language: int = SAMPLE_PER_
         .where(F.col("place") <= sample_per_language)
     )
 
+    @F.pandas_udf("binary")
+    def vector(texts: pd.Series) -> pd.Series:
+        return pd.Series([_vectors([text], weights).tobytes() for text in texts])
+
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
-        held = cluster(_vectors(list(group["text"].head(2 * sample_per_language)), weights), CENTROIDS)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.tobytes() for c in held]})
+        vectors = np.frombuffer(b"".join(sorted(group["vector"])), np.float32).reshape(-1, BUCKETS)
+        return pd.DataFrame(
+            {"lang": group["lang"].iloc[0], "centroid": [c.tobytes() for c in cluster(vectors, CENTROIDS)]}
+        )
 
+    # The sample's ids are few by its bound, so they go to the texts, which stay where they are.
     learned = (
         labelled.select("doc_id", "lang", "text")
-        .join(sample.select("doc_id", "lang"), ["doc_id", "lang"], "left_semi")
+        .join(F.broadcast(sample.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi")
+        .select("lang", vector("text").alias("vector"))
         .groupBy("lang")
         .applyInPandas(centroids, "lang string, centroid binary")
         .orderBy("lang", "centroid")

@@ -4,6 +4,7 @@
     python -m volumewatch.jobs daily-monitor   --warehouse DIR --output DIR [--as-of DATE]
     python -m volumewatch.jobs ranking         --fetch-log DIR --output DIR
     python -m volumewatch.jobs crawl           --list-pages FILE --fetch-log DIR --output DIR
+    python -m volumewatch.jobs warehouse-load  --source DIR|JDBC-URL --target DIR
 
 ``--as-of`` defaults to today. The monitors write their segmented report to
 ``<output>/report`` (one part per sheet, replacing the previous run); the daily
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 
 from volumewatch.functions.dates import as_date
 from volumewatch.operators.ranking import error_log
-from volumewatch.plans import crawl, daily, monthly, ranking, totals
+from volumewatch.plans import crawl, daily, load, monthly, ranking, totals
 from volumewatch.plans.common import DEFAULT_THRESHOLD
 from volumewatch.session import build_session
+from volumewatch.sources.jdbc import load_warehouse_from_database
 from volumewatch.sources.report import write_report
 from volumewatch.sources.warehouse import scan_tables
 from volumewatch.streaming import page_hits, volume
@@ -97,6 +99,9 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--as-of", default=None, help="report date, default today")
         p.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
         p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    p = sub.add_parser("warehouse-load")
+    p.add_argument("--source", required=True, help="folder of the tables, or a jdbc: URL")
+    p.add_argument("--target", required=True)
     p = sub.add_parser("crawl")
     p.add_argument("--list-pages", required=True, help="text file or folder with one list page URL a line")
     p.add_argument("--fetch-log", required=True, help="folder that keeps every response; a stopped run resumes from it")
@@ -128,6 +133,11 @@ def main(argv: list[str] | None = None) -> None:
         volume.streaming_monitor_alerts(spark, args.source, args.as_of, state=args.state)
     elif args.job == "stream-page-hits":
         page_hits.streaming_page_hits(spark, args.source, state=args.state)
+    elif args.job == "warehouse-load":
+        database = args.source.startswith("jdbc:")
+        source = load_warehouse_from_database(spark, args.source) if database else scan_tables(spark, args.source)
+        load.load_warehouse(source, args.target)
+        print(load.current_copy(spark, args.target))
     elif args.job == "crawl":
         urls = spark.read.text(args.list_pages).select(F.col("value").alias("url"))
         scored = crawl.crawl_names(urls, args.fetch_log, crawl.over_http(args.concurrency))

@@ -4,6 +4,7 @@
     python -m volumewatch.jobs daily-monitor   --warehouse DIR --output DIR [--as-of DATE]
     python -m volumewatch.jobs ranking         --fetch-log DIR --output DIR
     python -m volumewatch.jobs crawl           --list-pages FILE --fetch-log DIR --output DIR
+    python -m volumewatch.jobs alert-ledger    --warehouse DIR --state DIR [--until DATE]
     python -m volumewatch.jobs warehouse-load  --source DIR|JDBC-URL --target DIR
 
 ``--as-of`` defaults to today. The monitors write their segmented report to
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from volumewatch.functions.dates import as_date
 from volumewatch.operators.ranking import error_log
-from volumewatch.plans import crawl, daily, load, monthly, ranking, totals
+from volumewatch.plans import crawl, daily, load, monthly, nights, ranking, totals
 from volumewatch.plans.common import DEFAULT_THRESHOLD
 from volumewatch.session import build_session
 from volumewatch.sources.jdbc import load_warehouse_from_database
@@ -99,6 +100,10 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--as-of", default=None, help="report date, default today")
         p.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
         p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    p = sub.add_parser("alert-ledger")
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--state", required=True, help="lasting folder of the ledger")
+    p.add_argument("--until", default=None, help="last night to run, default the latest received day")
     p = sub.add_parser("warehouse-load")
     p.add_argument("--source", required=True, help="folder of the tables, or a jdbc: URL")
     p.add_argument("--target", required=True)
@@ -133,6 +138,8 @@ def main(argv: list[str] | None = None) -> None:
         volume.streaming_monitor_alerts(spark, args.source, args.as_of, state=args.state)
     elif args.job == "stream-page-hits":
         page_hits.streaming_page_hits(spark, args.source, state=args.state)
+    elif args.job == "alert-ledger":
+        nights.run_nights(spark, args.warehouse, args.state, args.until)
     elif args.job == "warehouse-load":
         database = args.source.startswith("jdbc:")
         source = load_warehouse_from_database(spark, args.source) if database else scan_tables(spark, args.source)

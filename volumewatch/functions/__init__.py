@@ -1,45 +1 @@
-"""Column expressions shared by the operators: calendar, measures, text, products."""
-
-from volumewatch.functions.dates import (
-    TRAILING_DAYS,
-    days_in_month,
-    month_id,
-    previous_month_id,
-    run_rate_factor,
-    window_start,
-)
-from volumewatch.functions.measures import default_missing, moved_by, pct_change, run_rate
-from volumewatch.functions.products import SEGMENTS, SHEETS, fold, product_group
-from volumewatch.functions.text import (
-    WHITESPACE,
-    build_url,
-    contains_text,
-    parse_count,
-    report_line,
-    split_lines,
-    strip_text,
-)
-
-__all__ = [
-    "TRAILING_DAYS",
-    "days_in_month",
-    "month_id",
-    "previous_month_id",
-    "run_rate_factor",
-    "window_start",
-    "default_missing",
-    "moved_by",
-    "pct_change",
-    "run_rate",
-    "SEGMENTS",
-    "SHEETS",
-    "fold",
-    "product_group",
-    "WHITESPACE",
-    "build_url",
-    "contains_text",
-    "parse_count",
-    "report_line",
-    "split_lines",
-    "strip_text",
-]
+"""Column functions shared by the reports."""

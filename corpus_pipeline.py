@@ -37,8 +37,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, location: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep one document, the one with the smallest doc_id, of every near-duplicate group."""
-    groups = simhash_dedup.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return simhash_dedup.drop_near_duplicates(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

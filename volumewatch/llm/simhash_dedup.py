@@ -22,11 +22,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volumewatch.llm.components import connected_components
-from volumewatch.llm.tables import read_table, settle
+from volumewatch.llm.tables import free_name, read_table, settle
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -55,15 +55,19 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > count, bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, bits``: the fingerprint as a signed bigint."""
+def text_bits(shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint of the column ``text`` as a signed bigint."""
 
     @F.pandas_udf("bigint")
     def of(texts: pd.Series) -> pd.Series:
         found = np.fromiter((fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts))
         return pd.Series(found.view(np.int64))
 
-    return docs.select("doc_id", of(F.col("text").cast("binary")).alias("bits"))
+    return of(F.col("text").cast("binary"))
+
+
+def _hex(bits: Column) -> Column:
+    return F.lpad(F.lower(F.hex(bits)), 16, "0")
 
 
 def _blocks(count: int) -> list[tuple[int, int]]:
@@ -200,15 +204,42 @@ def near_duplicate_groups(
     Repeated rows each return a row; rows without a doc_id get a NULL component unless a
     document with an id shares their fingerprint's group. Other columns are ignored.
     """
-    found = settle(fingerprints(docs, shingle_words))
-    nodes = settle(
-        found.groupBy("bits").agg(F.min("doc_id").alias("node"))
-    )
+    found = settle(docs.select("doc_id", text_bits(shingle_words).alias("bits")))
+    nodes = settle(found.groupBy("bits").agg(F.min("doc_id").alias("node")))
     groups = connected_components(link_fingerprints(nodes.where("node IS NOT NULL"), max_distance))
     named = nodes.join(groups, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return found.join(named, "bits").select(
-        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
+    return found.join(named, "bits").select("doc_id", _hex(F.col("bits")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """``docs`` with one document of every near-duplicate group: that with the smallest doc_id.
+
+    Where several rows have that doc_id, one row of each fingerprint stays, so repeated
+    rows become one and different texts under one id are kept. Rows without a doc_id go
+    if a document with one has their fingerprint; else one row of each fingerprint stays.
+    """
+    groups = settle(near_duplicate_groups(docs, shingle_words, max_distance))
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
+    unclear = F.col("doc_id").isNull() | (F.col("rows") > 1)
+    leaving = ids.where(unclear | (F.col("doc_id") != F.col("component_id"))).select("doc_id")
+    kept = docs.where("doc_id IS NOT NULL").join(leaving, "doc_id", "left_anti").select(docs.columns)
+
+    own_id, own_print = free_name(docs, "own_id"), free_name(docs, "own_print")
+    same_id = F.col("doc_id").eqNullSafe(F.col(own_id))
+    staying = settle(
+        groups.where("component_id IS NULL OR doc_id = component_id")
+        .join(ids.where(unclear).select(F.col("doc_id").alias(own_id)), same_id, "left_semi")
+        .select(F.col("doc_id").alias(own_id), F.col("fingerprint").alias(own_print))
+        .distinct()
     )
+    if staying.isEmpty():
+        return kept
+    found = docs.join(staying.select(own_id), same_id, "left_semi").withColumn(own_print, _hex(text_bits(shingle_words)))
+    same_print = found[own_print] == staying[own_print]
+    several = found.join(staying, same_id & same_print, "left_semi").dropDuplicates(["doc_id", own_print])
+    return kept.unionByName(several.select(docs.columns))
 
 
 def simhash_groups(spark: SparkSession, location: str) -> DataFrame:

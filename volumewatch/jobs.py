@@ -5,6 +5,7 @@
     python -m volumewatch.jobs ranking         --fetch-log DIR --output DIR
     python -m volumewatch.jobs crawl           --list-pages FILE --fetch-log DIR --output DIR
     python -m volumewatch.jobs alert-ledger    --warehouse DIR --state DIR [--until DATE]
+    python -m volumewatch.jobs claim-intake    --source DIR --state DIR
     python -m volumewatch.jobs warehouse-load  --source DIR|JDBC-URL --target DIR
 
 ``--as-of`` defaults to today. The monitors write their segmented report to
@@ -30,7 +31,7 @@ from volumewatch.session import build_session
 from volumewatch.sources.jdbc import load_warehouse_from_database
 from volumewatch.sources.report import write_report
 from volumewatch.sources.warehouse import scan_tables
-from volumewatch.streaming import page_hits, volume
+from volumewatch.streaming import intake, page_hits, volume
 
 
 def run_monthly_monitor(
@@ -117,7 +118,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--fetch-log", required=True)
     p.add_argument("--output", required=True)
     p.add_argument("--k", type=int, default=5)
-    for name in ("monthly-totals", "stream-totals", "stream-alerts", "stream-page-hits"):
+    for name in ("monthly-totals", "stream-totals", "stream-alerts", "stream-page-hits", "claim-intake"):
         p = sub.add_parser(name)
         p.add_argument("--source", required=True, help="folder of the tables")
         p.add_argument("--state", required=True, help="lasting folder for the stored table and its progress")
@@ -138,6 +139,8 @@ def main(argv: list[str] | None = None) -> None:
         volume.streaming_monitor_alerts(spark, args.source, args.as_of, state=args.state)
     elif args.job == "stream-page-hits":
         page_hits.streaming_page_hits(spark, args.source, state=args.state)
+    elif args.job == "claim-intake":
+        intake.claim_intake(spark, args.source, state=args.state)
     elif args.job == "alert-ledger":
         nights.run_nights(spark, args.warehouse, args.state, args.until)
     elif args.job == "warehouse-load":

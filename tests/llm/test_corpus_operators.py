@@ -202,6 +202,26 @@ def test_vector_search_equals_brute_force(spark):
     assert {tuple(r) for r in got} == want
 
 
+def cheapest_repair(roles: list[str | None], costs: chat_format.Costs) -> int:
+    """The least cost over every way to keep, relabel or merge each turn and to insert turns."""
+    best = {(0, chat_format.START): 0}
+    waiting = [(0, chat_format.START)]
+    while waiting:
+        at, state = waiting.pop()
+        cost = best[at, state]
+        steps = [((at, new), costs.insert) for new in chat_format.FOLLOWS[state]]
+        if at < len(roles):
+            role = roles[at]
+            change = costs.relabel if role in chat_format.FOLLOWS else costs.label
+            steps += [((at + 1, new), 0 if new == role else change) for new in chat_format.FOLLOWS[state]]
+            steps += [((at + 1, state), costs.merge)] if state == role else []
+        for step, more in steps:
+            if cost + more < best.get(step, 10**9):
+                best[step] = cost + more
+                waiting.append(step)
+    return best[len(roles), "assistant"]
+
+
 def test_role_repair_is_legal_and_cheapest():
     costs = chat_format.Costs()
     for count in range(1, 5):
@@ -214,8 +234,7 @@ def test_role_repair_is_legal_and_cheapest():
                 state = role
             assert state == "assistant"
             assert sum(action != "insert" for action, _ in repair.steps) == count
-            # No more than labelling every turn alike, merging them, and adding one turn.
-            assert repair.cost <= count * costs.relabel + (count - 1) * costs.merge + costs.insert
+            assert repair.cost == cheapest_repair(list(roles), costs), roles
     assert chat_format.repair_roles(["user", "assistant"]).cost == 0
     assert chat_format.repair_roles(["user", "user", "assistant"]).cost == costs.merge
 

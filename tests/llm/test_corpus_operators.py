@@ -247,6 +247,16 @@ def test_conversations_render_every_turn(spark):
     assert (got[1].n_turns, got[1].cost, got[2].n_turns) == (2, 0, 1)
 
 
+def test_turns_without_distinct_numbers_spread_over_parts(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "TURNS_PER_PART", 4)
+    # Made-up turns: one conversation without turn numbers, one that repeats a number, one short.
+    rows = [(conv, turn, "user", f"text {i}") for conv, turn in ((1, None), (None, 5)) for i in range(10)]
+    table = spark.createDataFrame([*rows, (2, 9000, "user", "hello")], "conv_id bigint, turn bigint, role string, text string")
+    got = chat_format.format_conversations(table.repartition(3)).collect()
+    sizes = {(r.conv_id, r.part): r.n_turns for r in got}
+    assert sizes == {(i, part): n for i in (1, None) for part, n in enumerate((4, 4, 2))} | {(2, 0): 1}
+
+
 def held_out_documents(spark, name="documents"):
     return spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"))
 

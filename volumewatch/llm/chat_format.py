@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volumewatch.llm.tables import read_table
+from volumewatch.operators.ranking import place_all
 
 START, TURN_START, TURN_END = "start", "<|im_start|>", "<|im_end|>"
 # Which roles may follow which; a conversation ends after the assistant.
@@ -114,14 +115,31 @@ def render(repair: Repair, texts: list[str | None]) -> str:
     return "".join(f"{TURN_START}{role}\n{chr(10).join(held)}{TURN_END}\n" for role, held in turns)
 
 
+def _in_parts(turns: DataFrame) -> DataFrame:
+    """``turns`` with the number of their ``part``, by their position in the conversation.
+
+    Only conversations of several parts have to be looked up, and there is at most one of
+    them for every 4096 turns, so that table can be sent to every task.
+    """
+    placed = place_all(turns, "place", [F.col(c) for c in ("conv_id", "turn", "role", "text")])
+    first = placed.groupBy(F.col("conv_id").alias("long_id")).agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    long = first.where(F.col("size") > TURNS_PER_PART).drop("size")
+    part = F.floor((F.col("place") - F.col("first")) / TURNS_PER_PART)
+    return (
+        placed.join(F.broadcast(long), F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+        .withColumn("part", F.coalesce(part, F.lit(0)).cast("bigint"))
+        .drop("long_id", "first")
+    )
+
+
 def format_conversations(conversations: DataFrame, costs: Costs = Costs()) -> DataFrame:
     """One training text per conversation.
 
     Columns: ``conv_id, part, n_turns, n_merged, n_relabelled, n_inserted, cost, text``.
     Turns go in the order of ``turn``, then role and text; a NULL turn comes first. Rows
     that repeat a turn exactly count once. NULL and unknown roles get the role that fits
-    best; a NULL text is empty. Turns from number 4096 on form further parts, each a legal
-    conversation of its own, so one endless conversation spreads over tasks. Other
+    best; a NULL text is empty. Every 4096 turns form a part, a legal conversation of its
+    own, so one endless conversation spreads over tasks, whatever its turn numbers. Other
     columns are ignored.
     """
 
@@ -136,11 +154,9 @@ def format_conversations(conversations: DataFrame, costs: Costs = Costs()) -> Da
         names = ["n_turns", "n_merged", "n_relabelled", "n_inserted", "cost", "text"]
         return pd.DataFrame(rows, columns=names)
 
-    part = F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(0)).cast("bigint")
     return (
-        conversations.select("conv_id", "turn", F.lower(F.trim("role")).alias("role"), "text")
-        .distinct()
-        .groupBy("conv_id", part.alias("part"))
+        _in_parts(conversations.select("conv_id", "turn", F.lower(F.trim("role")).alias("role"), "text").distinct())
+        .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
         .select("conv_id", "part", formatted("turns").alias("f"))
         .select("conv_id", "part", "f.*")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 from itertools import product
 
@@ -257,6 +258,31 @@ def test_turns_without_distinct_numbers_spread_over_parts(spark, monkeypatch):
     assert sizes == {(i, part): n for i in (1, None) for part, n in enumerate((4, 4, 2))} | {(2, 0): 1}
 
 
+def test_long_conversations_are_repaired_as_a_whole(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "TURNS_PER_PART", 4)
+    rng = random.Random(13)
+    # Made-up turns; the first conversation is legal, the second merges everything.
+    held = [["system", *["user", "assistant"] * 6], ["user"] * 11]
+    held += [rng.choices(["system", "user", "assistant", None, "start"], [1, 4, 4, 1, 1], k=rng.randint(1, 14)) for _ in range(60)]
+    rows = [(i, turn, role, f"text {turn}") for i, roles in enumerate(held) for turn, role in enumerate(roles)]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").repartition(3)
+    got = sorted(chat_format.format_conversations(table).collect(), key=lambda r: (r.conv_id, r.part))
+    for i, roles in enumerate(held):
+        parts = [r for r in got if r.conv_id == i]
+        assert [r.n_turns for r in parts] == [len(roles[at : at + 4]) for at in range(0, len(roles), 4)]
+        whole = chat_format.repair_roles(roles)
+        assert sum(r.cost for r in parts) == whole.cost, roles
+        text = "".join(r.text for r in parts)
+        if i < 2:
+            assert text == chat_format.render(whole, [f"text {turn}" for turn in range(len(roles))])
+        turns = re.findall(r"<\|im_start\|>(\w+)\n([^<]*)<\|im_end\|>\n", text)
+        assert "".join(f"<|im_start|>{role}\n{said}<|im_end|>\n" for role, said in turns) == text
+        shown = [chat_format.START, *(role for role, _ in turns)]
+        assert all(b in chat_format.FOLLOWS[a] for a, b in zip(shown, shown[1:], strict=False))
+        assert shown[-1] == "assistant"
+        assert [x for _, said in turns for x in said.split("\n") if x] == [f"text {turn}" for turn in range(len(roles))]
+
+
 def held_out_documents(spark, name="documents"):
     return spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"))
 

@@ -114,6 +114,17 @@ def test_repeated_passages(docs, texts, monkeypatch):
         assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == want
 
 
+def test_repeated_passages_of_nul_bytes(spark):
+    # Made-up texts with runs of NUL bytes, as damaged files have them.
+    shared = "left" + "\0" * 90 + "right"
+    rows = [(1, f"one {shared} 1"), (2, f"two {shared} 2"), (3, "three " + "\0" * 80 + " alone")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in suffix_dedup.drop_repeated_passages(table, len(shared)).collect()}
+    assert got == {1: "one1", 2: "two2", 3: rows[2][1]}
+    run = spark.createDataFrame([(1, "\0" * 101)], "doc_id bigint, text string")
+    assert suffix_dedup.drop_repeated_passages(run, 100).first().n_removed == 101
+
+
 def test_suffix_array_is_sorted():
     rng = random.Random(3)
     for letters in (b"ab", b"abcdef"):

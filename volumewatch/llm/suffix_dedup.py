@@ -45,13 +45,14 @@ def _words(data: np.ndarray) -> np.ndarray:
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """A hash of the ``gram`` bytes from each position on; ``gram`` is 8 times a power of two."""
+    """A hash, never 0, of the ``gram`` bytes from each position on; ``gram`` is 8 times a power of two."""
     hashes, size = _words(data).astype(np.uint64), 8
     while size < gram:
         hashes = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15) + (hashes[size:] ^ (hashes[size:] >> np.uint64(29)))
         hashes ^= hashes >> np.uint64(32)
         size *= 2
-    return hashes * np.uint64(0xD6E8FEB86659FD93)
+    # Without the constant, NUL bytes would have the smallest hash and be the key of all windows around them.
+    return np.maximum((hashes ^ np.uint64(0xA0761D6478BD642F)) * np.uint64(0xD6E8FEB86659FD93), np.uint64(1))
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:

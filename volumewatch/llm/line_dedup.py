@@ -1,8 +1,7 @@
 """Removal of lines that many documents share.
 
-Two Bloom filters, one of line hashes seen once and one of those seen in a second
-document, tell apart the lines that surely occur once. Only the suspected repeats are
-shuffled, where their text confirms the count exactly and, if wanted, chooses the first
+One Bloom filter, whose bits are counted over all documents and kept if set twice, tells
+apart the lines that surely occur once. Only the suspected repeats are shuffled as text, where their text confirms the count exactly and, if wanted, chooses the first
 occurrence. Documents without a removed line never move.
 """
 

@@ -10,6 +10,7 @@ import tempfile
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 
 from volumewatch.llm import simhash_dedup
 
@@ -50,6 +51,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted((i or 0, t or "") for i, t in want)
 
 
+def test_texts_under_one_id_are_not_linked_by_it(spark, monkeypatch):
+    prints = {b"three": 0b1, b"near three": 0b11, b"other": 0xFF << 40, b"near other": 0x1FF << 40}
+    monkeypatch.setattr(simhash_dedup, "text_bits", lambda _: F.udf(lambda t: prints[bytes(t)], "bigint")(F.col("text").cast("binary")))
+    docs = table(spark, [(3, "three"), (5, "near three"), (5, "other"), (8, "near other")])
+    kept = simhash_dedup.drop_near_duplicates(docs)
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(3, "three"), (5, "other")]
+
+
 def test_distinct_documents_all_stay(spark):
     docs = table(spark, [(i, words(i)) for i in range(20)])
     assert simhash_dedup.drop_near_duplicates(docs).count() == 20

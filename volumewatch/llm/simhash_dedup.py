@@ -4,8 +4,8 @@ A document's fingerprint has 64 bits; a bit is 1 when it is 1 in more than half
 hashes of the document's word shingles. Documents link when their fingerprints differ
 in few bits, and linked documents form groups.
 
-The search works on distinct fingerprints, each held by its smallest document id, so
-copies cost one row however many there are. Fingerprints that differ in at most ``d``
+The search works on distinct fingerprints, numbered in the order of their smallest
+document ids, so copies cost one row however many there are. Fingerprints that differ in at most ``d``
 bits agree in all but ``d`` of the blocks the bits are cut into. Each choice of agreeing
 blocks deals the fingerprints out by those bits: what arrives together is a subtrie, and
 the join walks pairs of its nodes downwards, adds up the bits in which they differ and
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from volumewatch.llm.components import connected_components
 from volumewatch.llm.tables import free_name, read_table, settle
+from volumewatch.operators.ranking import place_all
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -200,14 +201,18 @@ def near_duplicate_groups(
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest doc_id reachable over links, the document's own
-    included. NULL and blank texts have fingerprint zero and link like any other.
+    included; different texts under one doc_id are not linked by it. NULL and blank texts have fingerprint zero and link like any other.
     Repeated rows each return a row; rows without a doc_id get a NULL component unless a
     document with an id shares their fingerprint's group. Other columns are ignored.
     """
     found = settle(docs.select("doc_id", text_bits(shingle_words).alias("bits")))
-    nodes = settle(found.groupBy("bits").agg(F.min("doc_id").alias("node")))
-    groups = connected_components(link_fingerprints(nodes.where("node IS NOT NULL"), max_distance))
-    named = nodes.join(groups, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
+    prints = found.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    # Fingerprints may share their smallest doc_id, so their places in its order are the nodes.
+    nodes = settle(place_all(prints, "node", [F.col("first_id"), F.col("bits")]))
+    groups = connected_components(link_fingerprints(nodes.where("first_id IS NOT NULL"), max_distance))
+    smallest = nodes.select(F.col("node").alias("component"), F.col("first_id").alias("component_id"))
+    linked = groups.join(smallest, "component").select("node", "component_id")
+    named = nodes.join(linked, "node", "left").select("bits", F.coalesce("component_id", "first_id").alias("component_id"))
     return found.join(named, "bits").select("doc_id", _hex(F.col("bits")).alias("fingerprint"), "component_id")
 
 

@@ -17,6 +17,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from volumewatch.llm import (
+    bloom,
     byte_bpe,
     chat_format,
     exact_dedup,
@@ -329,3 +330,22 @@ def test_empty_tables(docs):
         byte_bpe.token_digests(nothing),
     ):
         assert result.collect() == []
+
+
+def test_columns_named_like_the_operators_own(spark):
+    rows = [(i, f"shared line\nown line {i}", i, f"x{i}") for i in range(4)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, removed_id int, repeats_hash string")
+    lines = line_dedup.drop_repeated_lines(table, min_docs=3).collect()
+    assert sorted((r.doc_id, r.text, r.removed_id) for r in lines) == [(i, f"own line {i}", i) for i in range(4)]
+    passages = suffix_dedup.drop_repeated_passages(table, 20).collect()
+    assert sorted((r.doc_id, r.repeats_hash, r.removed_id) for r in passages) == [(i, f"x{i}", i) for i in range(4)]
+
+
+def test_hashes_seen_by_two_tasks_count_as_seen_twice(spark):
+    hashes = [((i * 0x9E3779B97F4A7C15) % 2**64) for i in range(1, 3001)]
+    shown = [*hashes, *hashes[:500]]
+    table = spark.createDataFrame([(h - (h >> 63 << 64),) for h in shown], "h bigint").repartition(7)
+    packed = bloom.seen_twice(table, lambda batch: batch["h"].to_numpy().view(np.uint64), bits=2**20)
+    found = bloom.holds(packed, np.array(hashes, np.uint64))
+    assert found[:500].all()
+    assert found[500:].sum() < 25

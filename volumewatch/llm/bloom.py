@@ -8,10 +8,11 @@ pass and the exact step behind it does more work, with the same result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +75,57 @@ def holds(packed: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return is_set(hashes & mask) & is_set((hashes >> np.uint64(32)) & mask)
 
 
+class SeenCounts:
+    """Two filters of one size: of the hashes seen at least once, and of those seen again."""
+
+    def __init__(self, bits: int = FILTER_BITS):
+        self.once, self.twice = np.zeros((2, bits // 8), np.uint8)
+
+    def add(self, hashes: np.ndarray) -> None:
+        distinct, counts = np.unique(hashes, return_counts=True)
+        _set(self.twice, distinct[holds(self.once, distinct) | (counts > 1)])
+        _set(self.once, distinct)
+
+
+def _set(packed: np.ndarray, hashes: np.ndarray) -> None:
+    mask = np.uint64(packed.size * 8 - 1)
+    for bit in (hashes & mask, (hashes >> np.uint64(32)) & mask):
+        np.bitwise_or.at(packed, bit >> np.uint64(3), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8))
+
+
+def seen_twice(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], bits: int = FILTER_BITS) -> np.ndarray:
+    """A filter of the hashes that ``hashes`` yields at least twice over all batches of ``rows``.
+
+    Each task fills two filters, for hashes seen once and twice. Slices of the filters, not
+    hashes, are shuffled: what two tasks have both seen once has been seen twice.
+    """
+    size = min(_SLICE, bits) // 8
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = SeenCounts(bits)
+        for batch in batches:
+            seen.add(hashes(batch).astype(np.uint64, copy=False))
+        once, twice = seen.once.reshape(-1, size), seen.twice.reshape(-1, size)
+        for part in np.flatnonzero(once.any(axis=1)).tolist():
+            yield pa.RecordBatch.from_pydict({"slice": [part], "once": [once[part].tobytes()], "twice": [twice[part].tobytes()]})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            for part, *found in zip(*(batch[c].to_pylist() for c in ("slice", "once", "twice")), strict=True):
+                once, twice = (np.frombuffer(f, np.uint8) for f in found)
+                before = held.get(part, [np.zeros(size, np.uint8)] * 2)
+                held[part] = [before[0] | once, before[1] | twice | (before[0] & once)]
+        for part, (_, twice) in held.items():
+            yield pa.RecordBatch.from_pydict({"slice": [part], "twice": [twice.tobytes()]})
+
+    filled = rows.mapInArrow(fill, "slice bigint, once binary, twice binary").repartition("slice")
+    whole = np.zeros((bits // 8 // size, size), np.uint8)
+    for row in filled.mapInArrow(merge, "slice bigint, twice binary").collect():
+        whole[row["slice"]] = np.frombuffer(row["twice"], np.uint8)
+    return whole.reshape(-1)
+
+
 def membership(keys: DataFrame, bits: int = FILTER_BITS) -> Callable[[Column], Column]:
     """A test for columns: false only where the value is surely not in the one-column ``keys``.
 

@@ -1,8 +1,9 @@
 """Removal of lines that many documents share.
 
-One Bloom filter, whose bits are counted over all documents and kept if set twice, tells
-apart the lines that surely occur once. Only the suspected repeats are shuffled as text, where their text confirms the count exactly and, if wanted, chooses the first
-occurrence. Documents without a removed line never move.
+Two Bloom filters, for lines seen once and lines seen twice, tell apart those that surely
+occur in one document alone. Only the suspected repeats are shuffled, where their text
+confirms the count exactly and, if wanted, chooses the first occurrence. Documents without
+a removed line never move.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volumewatch.llm.bloom import build_filter, holds, membership
+from volumewatch.llm.bloom import holds, membership, seen_twice
 from volumewatch.llm.tables import free_name, read_table, settle
 
 MIN_DOCUMENTS = 10
@@ -49,23 +50,21 @@ def repeated_lines(docs: DataFrame, min_docs: int, min_chars: int, keep_first: b
     first occurrence (smallest doc_id) when ``keep_first`` is set, else NULL.
     """
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_hashes(_line_keys(t, min_chars)) for t in batch["text"].to_pylist()]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["h"])
+    def hashed(batch: pa.RecordBatch) -> np.ndarray:
+        found = [_hashes(_line_keys(t, min_chars)) for t in batch["text"].to_pylist()]
+        return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    seen_twice = docs.sparkSession.sparkContext.broadcast(
-        build_filter(texts.select("text").mapInArrow(hashed, "h bigint"), at_least=min(2, min_docs))
-    )
+    # A line that goes from one document alone needs no second one.
+    repeats = docs.sparkSession.sparkContext.broadcast(seen_twice(texts.select("text"), hashed) if min_docs > 1 else None)
 
     def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys, lines = [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 own = _line_keys(text, min_chars)
-                for (key, line), repeated in zip(own.items(), holds(seen_twice.value, _hashes(own)), strict=True):
+                maybe = holds(repeats.value, _hashes(own)) if repeats.value is not None else np.ones(len(own), bool)
+                for (key, line), repeated in zip(own.items(), maybe, strict=True):
                     if repeated:
                         ids.append(doc_id)
                         keys.append(key)
@@ -122,19 +121,19 @@ def drop_repeated_lines(
         .agg(F.collect_set(F.struct("key", "spared")).alias("removed"))
     )
     may_change = membership(removed.select("doc_id"))
-    column, cut = free_name(docs, "removed"), free_name(docs, "cut")
+    column, owner, cut = free_name(docs, "removed"), free_name(docs, "removed_id"), free_name(docs, "cut")
     text = F.coalesce("text", F.lit(""))
     n_lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
     flagged = may_change(F.col("doc_id")) | F.col("doc_id").isNull()
     counted = docs.withColumns({"n_lines": n_lines.cast("bigint"), "text": text})
     still = counted.where(~flagged).withColumn("n_dropped", F.lit(0).cast("bigint"))
-    by_doc = removed.select(F.col("doc_id").alias(column + "_id"), F.col("removed").alias(column))
+    by_doc = removed.select(F.col("doc_id").alias(owner), F.col("removed").alias(column))
     moved = (
         counted.where(flagged)
-        .join(by_doc, F.col("doc_id").eqNullSafe(F.col(column + "_id")), "left")
+        .join(by_doc, F.col("doc_id").eqNullSafe(F.col(owner)), "left")
         .withColumn(cut, _without_lines()(F.col("text").cast("binary"), F.coalesce(column, F.array())))
         .withColumns({"text": F.col(cut)["text"], "n_dropped": F.col(cut)["n_dropped"]})
-        .drop(column, column + "_id", cut)
+        .drop(column, owner, cut)
     )
     return moved.unionByName(still)
 

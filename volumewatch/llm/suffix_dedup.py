@@ -32,7 +32,7 @@ from volumewatch.llm.tables import free_name, read_table, settle
 
 PASSAGE_BYTES = 400
 _GRAM = 64  # bytes of the strings whose hashes give a window its key
-_SORTED_AT_ONCE = 2**20
+_SORTED_AT_ONCE = 2**18  # sorting repetitive text takes some 250 times its size in memory
 _HASHED_AT_ONCE = 2**17  # small enough for the arrays to stay in the processor's cache
 _STARTS_PER_SEGMENT = 4096
 _FREQUENT_KEY = 1000
@@ -384,19 +384,19 @@ def drop_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Data
     counted = docs.withColumns({"kept": raw, "n_bytes": F.length(raw).cast("bigint"), "text": raw.cast("string")})
     none = F.lit(0).cast("bigint")
     still = counted.where(~flagged).withColumns({"n_removed": none, "n_spans": none})
-    column = free_name(docs, "repeats")
+    column, hashed = free_name(docs, "repeats"), free_name(docs, "repeats_hash")
     own = runs.select(F.struct("*").alias(column))
     changed = (
         counted.where(flagged)
-        .withColumn(column + "_hash", text_hash("kept"))
+        .withColumn(hashed, text_hash("kept"))
         .join(
             own,
-            F.col("doc_id").eqNullSafe(own[column]["doc_id"]) & (F.col(column + "_hash") == own[column]["text_hash"]),
+            F.col("doc_id").eqNullSafe(own[column]["doc_id"]) & (F.col(hashed) == own[column]["text_hash"]),
             "left",
         )
         .withColumn(column, cut("kept", F.coalesce(F.col(column)["runs"], F.array())))
         .withColumns({n: F.col(column)[n] for n in ("kept", "text", "n_removed", "n_spans")})
-        .drop(column, column + "_hash")
+        .drop(column, hashed)
     )
     return changed.unionByName(still)
 

@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+import time
 import xml.etree.ElementTree as ET
 from html import escape
 
@@ -16,7 +17,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from volumewatch.functions.text import WHITESPACE, parse_count
-from volumewatch.operators.html import ASCII_SPACES, collect_elements
+from volumewatch.operators.html import ASCII_SPACES, collect_elements, element_lines
 
 TEXT = st.text(alphabet=st.sampled_from(list("Ab é&<>,. \n\t")), max_size=6)
 
@@ -70,6 +71,22 @@ def test_collector_matches_a_strict_parser(nodes):
     html = render(nodes)
     got = [text for _, _, text in collect_elements(html, ("li",))]
     assert got == strict_items(html)
+    assert element_lines(html, "li") == {line for text in got for line in text.split("\n") if line}
+
+
+@settings(max_examples=300, deadline=None)
+@given(parts=st.lists(st.sampled_from(["<li>", "</li>", "<ol>", "</ol>", "<b>", "</b>", "A", "B ", "\n", " \n", "<li/>", "<!-- -->"]), max_size=30))
+def test_lines_of_damaged_lists_equal_those_of_their_items(parts):
+    html = "".join(parts)
+    items = [text for _, _, text in collect_elements(html, ("li",))]
+    assert element_lines(html, "li") == {line for text in items for line in text.split("\n") if line}
+
+
+def test_unclosed_items_take_linear_time():
+    started = time.time()
+    found = element_lines("".join(f"<li>Person {i}\n</b>" for i in range(40_000)), "li")
+    assert found == {f"Person {i}" for i in range(40_000)}
+    assert time.time() - started < 10
 
 
 COUNT_TEXT = st.text(alphabet=st.sampled_from(list("0123456789,+- ._x 　")), max_size=12)

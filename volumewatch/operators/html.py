@@ -21,8 +21,11 @@ from __future__ import annotations
 
 import re
 import sys
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -57,13 +60,20 @@ def decode_body(body: bytes, content_type: str | None) -> str:
 
 
 class _ElementCollector(HTMLParser):
-    """Collects the wanted elements in document order with their attributes and text."""
+    """Collects the wanted elements in document order with their attributes and text.
+
+    An element's text is a range of the page's text, so nested elements share it.
+    """
 
     def __init__(self, wanted: frozenset[str]):
         super().__init__(convert_charrefs=True)
         self.wanted = wanted
         self.stack: list[tuple[str, int | None]] = []
-        self.records: list[tuple[str, dict[str, str | None], list[str]]] = []
+        self.open: Counter[str] = Counter()
+        self.records: list[tuple[str, dict[str, str | None], int]] = []
+        self.ends: dict[int, int] = {}
+        self.text: list[str] = []
+        self.length = 0
         self.pending: list[str] = []
         self.raw_depth = 0
 
@@ -76,9 +86,8 @@ class _ElementCollector(HTMLParser):
             return
         if not text.strip(ASCII_SPACES):
             text = "\n" if "\n" in text else " "
-        for _, record in self.stack:
-            if record is not None:
-                self.records[record][2].append(text)
+        self.text.append(text)
+        self.length += len(text)
 
     def _record(self, tag: str, attrs) -> int | None:
         if tag not in self.wanted or self.raw_depth:
@@ -86,30 +95,37 @@ class _ElementCollector(HTMLParser):
         values: dict[str, str | None] = {}
         for name, value in attrs:
             values[name] = "" if value is None else value
-        self.records.append((tag, values, []))
+        self.records.append((tag, values, self.length))
         return len(self.records) - 1
 
     def handle_starttag(self, tag, attrs):
         self._flush()
         record = self._record(tag, attrs)
         if tag in VOID_ELEMENTS:
+            self._close(record)
             return
         self.stack.append((tag, record))
+        self.open[tag] += 1
         if tag in RAW_TEXT_ELEMENTS:
             self.raw_depth += 1
 
     def handle_startendtag(self, tag, attrs):
         self._flush()
-        self._record(tag, attrs)
+        self._close(self._record(tag, attrs))
+
+    def _close(self, record: int | None) -> None:
+        if record is not None:
+            self.ends[record] = self.length
 
     def handle_endtag(self, tag):
         self._flush()
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                for name, _ in self.stack[i:]:
-                    if name in RAW_TEXT_ELEMENTS:
-                        self.raw_depth -= 1
-                del self.stack[i:]
+        while self.open[tag]:
+            name, record = self.stack.pop()
+            self.open[name] -= 1
+            self._close(record)
+            if name in RAW_TEXT_ELEMENTS:
+                self.raw_depth -= 1
+            if name == tag:
                 return
 
     def handle_data(self, data):
@@ -128,13 +144,48 @@ class _ElementCollector(HTMLParser):
         self._flush()
 
 
-def collect_elements(html: str, wanted: Iterable[str]) -> list[tuple[str, dict[str, str | None], str]]:
-    """``(tag, attributes, text)`` of every wanted element, in document order."""
+    def spans(self) -> list[tuple[int, int]]:
+        """Where the text of each collected element starts and ends in the page's text."""
+        return [(start, self.ends.get(number, self.length)) for number, (_, _, start) in enumerate(self.records)]
+
+
+def _parsed(html: str, wanted: Iterable[str]) -> tuple[_ElementCollector, str]:
     parser = _ElementCollector(frozenset(wanted))
     parser.feed(html)
     parser.close()
     parser._flush()
-    return [(tag, attrs, "".join(parts)) for tag, attrs, parts in parser.records]
+    return parser, "".join(parser.text)
+
+
+def collect_elements(html: str, wanted: Iterable[str]) -> list[tuple[str, dict[str, str | None], str]]:
+    """``(tag, attributes, text)`` of every wanted element, in document order."""
+    parser, text = _parsed(html, wanted)
+    places = zip(parser.records, parser.spans(), strict=True)
+    return [(tag, attrs, text[start:end]) for (tag, attrs, _), (start, end) in places]
+
+
+def element_lines(html: str, tag: str) -> set[str]:
+    """The distinct non-empty lines of the texts of all ``tag`` elements.
+
+    Elements that are nested, or never closed, hold the same lines again and again. Only
+    where an element starts or ends can it have a line of its own; the whole lines between
+    are ranges of the page's lines, and their union is read once.
+    """
+    parser, text = _parsed(html, (tag,))
+    breaks = [m.start() for m in re.finditer("\n", text)]
+    whole = [0] * (len(breaks) + 1)
+    pieces = set()
+    for start, end in set(parser.spans()):
+        first, after = bisect_left(breaks, start), bisect_left(breaks, end)
+        if first == after:
+            pieces.add((start, end))
+        else:
+            pieces |= {(start, breaks[first]), (breaks[after - 1] + 1, end)}
+            whole[first] += 1
+            whole[after - 1] -= 1
+    inner = enumerate(accumulate(whole))
+    pieces |= {(breaks[line] + 1, breaks[line + 1]) for line, covered in inner if covered}
+    return {text[start:end] for start, end in pieces if start < end}
 
 
 def _page_rows(batches: Iterator[pd.DataFrame], tag: str, with_href: bool) -> Iterator[pd.DataFrame]:
@@ -206,6 +257,26 @@ def first_link(body: Column, content_type: Column, marker: str) -> Column:
     return summary(body, content_type)
 
 
+def list_item_lines(body: Column, content_type: Column) -> Column:
+    """``array<string>``: the distinct non-empty lines of a page's ``li`` elements.
+
+    NULL for a NULL body. Takes time and space in proportion to the page where
+    ``extract_list_items`` repeats the text of nested items.
+    """
+
+    @F.pandas_udf("array<string>")
+    def lines(bodies: pd.Series, types: pd.Series) -> pd.Series:
+        return pd.Series(
+            [
+                None if raw is None else list(element_lines(decode_body(raw, None if pd.isna(declared) else declared), "li"))
+                for raw, declared in zip(bodies, types)
+            ],
+            dtype=object,
+        )
+
+    return lines(body, content_type)
+
+
 # The functions above run in Python workers, which need not have this package
 # installed: their code travels with each task instead of being imported there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

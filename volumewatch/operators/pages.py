@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volumewatch.functions.text import contains_text, parse_count
-from volumewatch.operators.html import first_link
+from volumewatch.operators.html import first_link, list_item_lines
 
 LATEST_COLUMNS = [
     "url",
@@ -63,22 +63,38 @@ def under(df: DataFrame, prefix: str) -> DataFrame:
     return df.where(F.col("url").startswith(prefix))
 
 
-def require_usable(pages: DataFrame, what: str = "list page") -> DataFrame:
-    """Fail the job, naming the URL, when a page's latest response is not usable.
+def latest_parsed(responses: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """The latest response of each URL with ``parsed``, read from the page, as ``name``.
 
-    The check sits in the ``body`` column that the parser consumes, so Spark cannot
-    prune it away, and it fails on the first bad page it meets.
+    Every good response is parsed in the task that reads it, and the latest is picked by
+    what the parser returned; no page is sorted or shuffled. ``parsed`` reads the columns
+    ``body`` (NULL for a response that is not good) and ``content_type``.
+    """
+    kept = ["requested_at", "response_id", "status", "content_type", "error", name]
+    good = good_response(F.col("status"), F.col("content_type"))
+    read = responses.withColumn("body", F.when(good, F.col("body"))).withColumn(name, parsed)
+    latest = read.select("url", *kept).groupBy("url").agg(F.max(F.struct(*kept)).alias("r"))
+    return latest.select("url", "r.*").withColumn("good", good)
+
+
+def latest_lines(responses: DataFrame) -> DataFrame:
+    """``url, lines`` of the latest response of each URL: the lines of its list items."""
+    return latest_parsed(responses, "lines", list_item_lines(F.col("body"), F.col("content_type")))
+
+
+def require_usable(pages: DataFrame, column: str, what: str = "list page") -> DataFrame:
+    """Fail the job, naming the URL, when ``column`` of a page's latest response is NULL.
+
+    The check sits in the column that later steps read, so Spark cannot prune it away,
+    and it fails on the first bad page it meets.
     """
-    usable = F.col("good") & F.col("body").isNotNull()
     message = F.concat(F.lit(f"{what} has no usable latest response: "), F.col("url"))
-    return pages.withColumn("body", F.when(usable, F.col("body")).otherwise(F.raise_error(message)))
+    return pages.withColumn(column, F.coalesce(column, F.raise_error(message)))
 
 
-def with_first_link(latest: DataFrame, marker: str) -> DataFrame:
-    """Add ``link``, the summary of ``html.first_link``, to latest responses; the page
-    itself goes, so nothing after the parser carries its bytes."""
-    body = F.when(F.col("good"), F.col("body"))
-    return latest.withColumn("link", first_link(body, F.col("content_type"), marker)).drop("body")
+def with_first_link(responses: DataFrame, marker: str) -> DataFrame:
+    """The latest response of each URL with ``link``, the summary of ``html.first_link``."""
+    return latest_parsed(responses, "link", first_link(F.col("body"), F.col("content_type"), marker))
 
 
 def page_count(strict_href: bool = True) -> tuple[Column, Column]:

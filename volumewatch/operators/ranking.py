@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from volumewatch.functions.measures import default_missing
-from volumewatch.functions.text import build_url, split_lines, strip_text
+from volumewatch.functions.text import build_url, strip_text
 from volumewatch.session import reliable_checkpoint
 
 
@@ -20,12 +20,12 @@ def non_empty(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.length(col) > 0)
 
 
-def item_lines(items: DataFrame) -> DataFrame:
-    """``name``: each non-empty line of each item, stripped; repeats kept.
+def listed_names(pages: DataFrame) -> DataFrame:
+    """``name``: each non-empty line of each page's ``lines``, stripped; repeats kept.
 
     Length is tested before stripping, so a whitespace-only line gives ''.
     """
-    lines = items.select(F.explode(split_lines(F.col("text"))).alias("line"))
+    lines = pages.select(F.explode("lines").alias("line"))
     return non_empty(lines, "line").select(strip_text(F.col("line")).alias("name"))
 
 

@@ -65,9 +65,9 @@ def crawl_names(list_pages: DataFrame, log_path: str, fetch: Fetch, group_size:
     spark = list_pages.sparkSession
     fetch_missing(list_pages, log_path, fetch, group_size)
     fetched = read_log(spark, log_path).join(list_pages.select("url").distinct(), "url", "left_semi")
-    names = reliable_checkpoint(extract_names(pages.latest_responses(fetched), prefix=""))
+    names = reliable_checkpoint(extract_names(fetched, prefix=""))
     fetch_missing(names.select(build_url(STATS_URL_PREFIX, F.col("name")).alias("url")), log_path, fetch, group_size)
-    counted = extract_hits(pages.latest_responses(read_log(spark, log_path)))
+    counted = extract_hits(read_log(spark, log_path))
     return reliable_checkpoint(ranking.lookup_hits(names, counted, STATS_URL_PREFIX))
 
 

@@ -84,8 +84,8 @@ def upsert_page_store(store: KeyedStore, responses: DataFrame, token: str) -> Co
     return store.write(merged, token, base)
 
 
-def _usable_list_pages(latest: DataFrame, prefix: str) -> DataFrame:
-    return pages.require_usable(pages.under(latest, prefix))
+def _names(responses: DataFrame, prefix: str) -> DataFrame:
+    return ranking.listed_names(pages.require_usable(pages.latest_lines(pages.under(responses, prefix)), "lines"))
 
 
 def list_items(spark: SparkSession, location: str, prefix: str = LIST_PAGE_PREFIX) -> DataFrame:
@@ -100,10 +100,9 @@ def page_links(spark: SparkSession, location: str, prefix: str = STATS_URL_PREFI
     return html.extract_links(good)
 
 
-def extract_names(latest: DataFrame, prefix: str = LIST_PAGE_PREFIX) -> DataFrame:
+def extract_names(responses: DataFrame, prefix: str = LIST_PAGE_PREFIX) -> DataFrame:
     """Distinct stripped lines of all list items; fails on an unusable list page."""
-    items = html.extract_list_items(_usable_list_pages(latest, prefix))
-    return ranking.distinct_names(ranking.item_lines(items))
+    return ranking.distinct_names(_names(responses, prefix))
 
 
 def list_page_names(spark: SparkSession, location: str, prefix: str = LIST_PAGE_PREFIX) -> DataFrame:
@@ -111,15 +110,16 @@ def list_page_names(spark: SparkSession, location: str, prefix: str = LIST_PAGE_
 
     The job fails, naming the URL, when a list page's latest response is unusable.
     """
-    return extract_names(_latest(spark, location), prefix)
+    return extract_names(read_fetch_log(spark, location), prefix)
 
 
 def extract_hits(
-    latest: DataFrame, marker: str = SIXTY_DAY_MARKER, prefix: str = STATS_URL_PREFIX, strict_href: bool = True
+    responses: DataFrame, marker: str = SIXTY_DAY_MARKER, prefix: str = STATS_URL_PREFIX, strict_href: bool = True
 ) -> DataFrame:
-    """``url, hits, reason`` of each statistics page; every page is read and parsed once."""
+    """``url, hits, reason`` of each statistics page, by its latest response; every good
+    response is parsed once, where it is read."""
     hits, reason = pages.page_count(strict_href)
-    read = pages.with_first_link(pages.under(latest, prefix), marker)
+    read = pages.with_first_link(pages.under(responses, prefix), marker)
     return read.select("url", hits.alias("hits"), reason.alias("reason"))
 
 
@@ -133,22 +133,22 @@ def stats_page_hits(
     """The 60-day count of each statistics page's latest copy, or why it is missing.
 
     ``strict_href=False`` also reads pages that hold a link without a target."""
-    return extract_hits(_latest(spark, location), marker, prefix, strict_href)
+    return extract_hits(read_fetch_log(spark, location), marker, prefix, strict_href)
 
 
-def scored_names(latest: DataFrame) -> DataFrame:
-    return ranking.lookup_hits(extract_names(latest), extract_hits(latest), STATS_URL_PREFIX)
+def scored_names(responses: DataFrame) -> DataFrame:
+    return ranking.lookup_hits(extract_names(responses), extract_hits(responses), STATS_URL_PREFIX)
 
 
 def name_hits(spark: SparkSession, location: str) -> DataFrame:
     """Every listed name with its statistics URL and 60-day views (-1 when no count was
     found), most viewed first."""
-    return ranking.sort_by_hits(scored_names(_latest(spark, location)))
+    return ranking.sort_by_hits(scored_names(read_fetch_log(spark, location)))
 
 
 def score_fetch_log(spark: SparkSession, location: str) -> DataFrame:
     """The scored names of a fetch log as it stands, written once for several outputs."""
-    return reliable_checkpoint(scored_names(_latest(spark, location)))
+    return reliable_checkpoint(scored_names(read_fetch_log(spark, location)))
 
 
 def top_names(scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -164,12 +164,12 @@ def popularity_ranking(spark: SparkSession, location: str, k: int = DEFAULT_K) -
 
 def lookup_error_log(spark: SparkSession, location: str) -> DataFrame:
     """Each listed name without a count, its URL and the reason."""
-    return ranking.error_log(scored_names(_latest(spark, location)))
+    return ranking.error_log(scored_names(read_fetch_log(spark, location)))
 
 
 def missing_lookup_count(spark: SparkSession, location: str) -> DataFrame:
     """One row: the number of listed names and of those scored -1."""
-    return ranking.count_missing(scored_names(_latest(spark, location)))
+    return ranking.count_missing(scored_names(read_fetch_log(spark, location)))
 
 
 def report_lines(scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -198,17 +198,17 @@ def recovered_name_hits(spark: SparkSession, location: str) -> DataFrame:
 
     Each page is parsed once and judged both ways.
     """
-    latest = _latest(spark, location)
+    responses = read_fetch_log(spark, location)
     hits, reason = pages.page_count()
     lenient_hits, lenient_reason = pages.page_count(strict_href=False)
-    read = pages.with_first_link(pages.under(latest, STATS_URL_PREFIX), SIXTY_DAY_MARKER).select(
+    read = pages.with_first_link(pages.under(responses, STATS_URL_PREFIX), SIXTY_DAY_MARKER).select(
         "url",
         hits.alias("hits"),
         reason.alias("reason"),
         default_missing(lenient_hits).alias("lenient_hits"),
         ((reason == "processing error") & lenient_reason.isNull()).alias("recovered"),
     )
-    scored = reliable_checkpoint(ranking.lookup_hits(extract_names(latest), read, STATS_URL_PREFIX))
+    scored = reliable_checkpoint(ranking.lookup_hits(extract_names(responses), read, STATS_URL_PREFIX))
     before = ranking.place_all(scored.select("name", "hits", "recovered"), "rank_before")
     lenient = default_missing(F.col("lenient_hits")).alias("hits")
     after = ranking.place_all(scored.select("name", lenient, "recovered"), "rank_after")
@@ -226,7 +226,7 @@ def missing_name_matches(spark: SparkSession, location: str) -> DataFrame:
     Every run of words of a missing name, in a length that some found name has, is
     looked up among the found names by an equality join.
     """
-    scored = reliable_checkpoint(scored_names(_latest(spark, location)).select("name", "hits", "reason"))
+    scored = reliable_checkpoint(scored_names(read_fetch_log(spark, location)).select("name", "hits", "reason"))
     words = scored.withColumn("words", name_words(F.col("name"))).where(F.size("words") > 0)
     found = words.where("reason IS NULL").select(
         F.col("name").alias("found_name"), "hits", F.concat_ws(" ", "words").alias("run"), F.size("words").alias("n")
@@ -247,7 +247,7 @@ def stats_fetch_plan(spark: SparkSession, location: str) -> DataFrame:
     """One statistics URL per listed name, its attempts so far, and whether it still
     lacks a good response (so a stopped crawl can resume)."""
     responses = read_fetch_log(spark, location)
-    names = extract_names(pages.latest_responses(responses))
+    names = extract_names(responses)
     per_url = responses.groupBy("url").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max(pages.good_response(F.col("status"), F.col("content_type"))).alias("_any_good"),
@@ -267,9 +267,8 @@ def approx_distinct_names(spark: SparkSession, location: str, rsd: float = 0.01)
     HyperLogLog++ sketches are built per partition and merged, so the names are never
     shuffled; ``rsd`` is the relative standard deviation of the estimate.
     """
-    latest = _latest(spark, location)
-    lines = ranking.item_lines(html.extract_list_items(_usable_list_pages(latest, LIST_PAGE_PREFIX)))
-    return lines.agg(F.approx_count_distinct("name", rsd).cast("double").alias("names_estimate"))
+    names = _names(read_fetch_log(spark, location), LIST_PAGE_PREFIX)
+    return names.agg(F.approx_count_distinct("name", rsd).cast("double").alias("names_estimate"))
 
 
 # Reference SQL (DuckDB): latest response per url, attempts and usability.

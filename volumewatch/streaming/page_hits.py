@@ -38,7 +38,7 @@ def hits_store(spark: SparkSession, root: str) -> KeyedStore:
 
 def batch_hits(responses: DataFrame, marker: str = SIXTY_DAY_MARKER, prefix: str = STATS_URL_PREFIX) -> DataFrame:
     """Per statistics URL in a batch: its latest response's order key and count."""
-    latest = pages.with_first_link(pages.latest_responses(pages.under(responses, prefix)), marker)
+    latest = pages.with_first_link(pages.under(responses, prefix), marker)
     hits, reason = pages.page_count()
     return latest.select("url", "requested_at", "response_id", hits.alias("hits"), reason.alias("reason"))
 

@@ -6,12 +6,15 @@
     python -m volumewatch.jobs crawl           --list-pages FILE --fetch-log DIR --output DIR
     python -m volumewatch.jobs alert-ledger    --warehouse DIR --state DIR [--until DATE]
     python -m volumewatch.jobs claim-intake    --source DIR --state DIR
+    python -m volumewatch.jobs claim-store     --source DIR --state DIR [--until DATE]
     python -m volumewatch.jobs warehouse-load  --source DIR|JDBC-URL --target DIR
 
 ``--as-of`` defaults to today. The monitors write their segmented report to
 ``<output>/report`` (one part per sheet, replacing the previous run); the daily
 monitor also writes the weekly series to ``<output>/weekly``. The ranking writes
-the top names, the failed lookups and the printed report lines.
+the top names, the failed lookups and the printed report lines. ``claim-store`` adds the
+newest deliveries to a store laid out by received month; given as ``--claim-store``, the
+monthly monitor reads its claim lines there and only the dimensions from the warehouse.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 
 from volumewatch.functions.dates import as_date
 from volumewatch.operators.ranking import error_log
-from volumewatch.plans import crawl, daily, load, monthly, nights, ranking, totals
+from volumewatch.plans import claim_store, crawl, daily, load, monthly, nights, ranking, totals
 from volumewatch.plans.common import DEFAULT_THRESHOLD
 from volumewatch.session import build_session
 from volumewatch.sources.jdbc import load_warehouse_from_database
@@ -41,10 +44,14 @@ def run_monthly_monitor(
     as_of=None,
     threshold: float = DEFAULT_THRESHOLD,
     format: str = "parquet",
+    store: str | None = None,
 ) -> DataFrame:
-    """Compute the monthly monitor for one as_of (default today) and write the report."""
+    """Compute the monthly monitor for one as_of (default today) and write the report.
+
+    With ``store``, claim lines come from there instead of the warehouse."""
     day = as_date(as_of) if as_of is not None else dt.date.today()
-    report = monthly.monthly_volume_monitor(spark, warehouse, day, threshold)
+    wh = scan_tables(spark, warehouse)
+    report = monthly.monitor_report(claim_store.window_warehouse(wh, store, day) if store else wh, day, threshold)
     write_report(report, f"{output.rstrip('/')}/report", format)
     return report
 
@@ -101,6 +108,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--as-of", default=None, help="report date, default today")
         p.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
         p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+        if name == "monthly-monitor":
+            p.add_argument("--claim-store", default=None, help="folder kept by the claim-store job")
     p = sub.add_parser("alert-ledger")
     p.add_argument("--warehouse", required=True)
     p.add_argument("--state", required=True, help="lasting folder of the ledger")
@@ -118,17 +127,19 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--fetch-log", required=True)
     p.add_argument("--output", required=True)
     p.add_argument("--k", type=int, default=5)
-    for name in ("monthly-totals", "stream-totals", "stream-alerts", "stream-page-hits", "claim-intake"):
+    for name in ("monthly-totals", "stream-totals", "stream-alerts", "stream-page-hits", "claim-intake", "claim-store"):
         p = sub.add_parser(name)
         p.add_argument("--source", required=True, help="folder of the tables")
         p.add_argument("--state", required=True, help="lasting folder for the stored table and its progress")
         if name == "stream-alerts":
             p.add_argument("--as-of", required=True, help="report date")
+        if name == "claim-store":
+            p.add_argument("--until", default=None, help="last delivery to add, default the latest")
     args = parser.parse_args(argv)
 
     spark = build_session(f"volumewatch-{args.job}")
     if args.job == "monthly-monitor":
-        run_monthly_monitor(spark, args.warehouse, args.output, args.as_of, args.threshold, args.format)
+        run_monthly_monitor(spark, args.warehouse, args.output, args.as_of, args.threshold, args.format, args.claim_store)
     elif args.job == "daily-monitor":
         run_daily_monitor(spark, args.warehouse, args.output, args.as_of, args.threshold, format=args.format)
     elif args.job == "monthly-totals":
@@ -141,6 +152,8 @@ def main(argv: list[str] | None = None) -> None:
         page_hits.streaming_page_hits(spark, args.source, state=args.state)
     elif args.job == "claim-intake":
         intake.claim_intake(spark, args.source, state=args.state)
+    elif args.job == "claim-store":
+        claim_store.add_deliveries(scan_tables(spark, args.source), args.state, args.until)
     elif args.job == "alert-ledger":
         nights.run_nights(spark, args.warehouse, args.state, args.until)
     elif args.job == "warehouse-load":

@@ -32,6 +32,14 @@ def delivery_day(loaded_at: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(loaded_at) / 86400).cast("int"))
 
 
+def _end_of(day: dt.date) -> Column:
+    return dates.utc(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
+
+
+def _lines(store: str) -> str:
+    return f"{store.rstrip('/')}/lines"
+
+
 def _runs(spark: SparkSession, store: str) -> KeyedStore:
     return KeyedStore(spark, f"{store.rstrip('/')}/runs", _RUNS, ["folder"])
 
@@ -63,13 +71,13 @@ def add_deliveries(wh: Warehouse, store: str, until=None) -> None:
     finished = runs.read().agg(F.max("last_delivery")).first()[0]
     pending = wh.fact_claim
     if finished is not None:
-        pending = pending.where(F.col("loaded_at") >= dates.utc(dt.datetime.combine(finished + dt.timedelta(days=1), dt.time())))
+        pending = pending.where(F.col("loaded_at") >= _end_of(finished))
     if until is not None:
-        pending = pending.where(F.col("loaded_at") < dates.utc(dt.datetime.combine(as_date(until) + dt.timedelta(days=1), dt.time())))
+        pending = pending.where(F.col("loaded_at") < _end_of(as_date(until)))
     latest = pending.agg(F.max(delivery_day(F.col("loaded_at")))).first()[0]
     if latest is None:
         return
-    folder = f"{store.rstrip('/')}/lines-{uuid.uuid4().hex}"
+    folder = f"{_lines(store)}/run={uuid.uuid4().hex}"
     dated = pending.join(_calendar(wh), "dimdatereceivedkey", "left")
     dated = dated.withColumn("received_month", dates.month_id(F.col("date_day"))).select(_STORED.fieldNames())
     by_received_date(dated, "received_month").write.partitionBy("received_month").parquet(folder)
@@ -79,13 +87,15 @@ def add_deliveries(wh: Warehouse, store: str, until=None) -> None:
 def stored_lines(spark: SparkSession, store: str) -> DataFrame:
     """All claim lines in the store, with the month they were received in."""
     folders = [r["folder"] for r in _runs(spark, store).read().collect()]
-    return spark.read.schema(_STORED).parquet(*folders) if folders else spark.createDataFrame([], _STORED)
+    if not folders:
+        return spark.createDataFrame([], _STORED)
+    return spark.read.schema(_STORED).option("basePath", _lines(store)).parquet(*folders).select(_STORED.fieldNames())
 
 
 def window_warehouse(wh: Warehouse, store: str, as_of) -> Warehouse:
     """``wh`` with the store's claim lines of the months that the window of ``as_of`` touches."""
     day = as_date(as_of)
-    months = dates.month_id(day - dt.timedelta(days=TRAILING_DAYS)), dates.month_id(day)
+    months = (dates.python_month_id(d) for d in (day - dt.timedelta(days=TRAILING_DAYS), day))
     lines = stored_lines(wh.fact_claim.sparkSession, store).where(F.col("received_month").between(*months))
     return wh.with_fact(lines.select(schemas.FACT_CLAIM.fieldNames()))
 

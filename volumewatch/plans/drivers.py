@@ -60,10 +60,11 @@ def alert_drivers(
     )
 
     def charges(month: str):
-        return F.coalesce(F.sum(F.when(F.col("month_id") == F.col(month), F.col("charges"))), F.lit(0)).cast("double")
+        return F.coalesce(F.sum(F.when(F.col("month_id").eqNullSafe(F.col(month)), F.col("charges"))), F.lit(0)).cast("double")
 
     same_series = F.col("client").eqNullSafe(F.col("_client")) & F.col("product").eqNullSafe(F.col("_product"))
-    of_the_two_months = F.col("month_id").isin(F.col("_month"), F.col("_month_prev"))
+    # Days of the calendar without a month form a month of their own, which is NULL.
+    of_the_two_months = F.col("month_id").eqNullSafe(F.col("_month")) | F.col("month_id").eqNullSafe(F.col("_month_prev"))
     return (
         by_value.join(flagged, same_series & of_the_two_months)
         .groupBy("client", "product", "attribute", "value")

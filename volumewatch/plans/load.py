@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from volumewatch import schemas
+from volumewatch.plans.claim_store import by_received_date
 from volumewatch.session import checkpoint_dir
 from volumewatch.sources.store import KeyedStore
 from volumewatch.sources.warehouse import Warehouse, scan_tables, table_path
@@ -61,6 +62,22 @@ def all_totals(wh: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, [column_totals(name, table) for name, table in _tables(wh).items()])
 
 
+def row_checksums(wh: Warehouse) -> DataFrame:
+    """``table_name, checksum``: the sum of a hash of each row, whatever their order.
+
+    Unlike the control totals it changes with any single cell. Which cells are NULL is
+    hashed too, since a NULL leaves the hash of the other cells as it is.
+    """
+
+    def summed(name: str, table: DataFrame) -> DataFrame:
+        hashed = F.xxhash64(*table.columns, *[F.col(c).isNull() for c in table.columns]).cast("decimal(38,0)")
+        return table.agg(F.coalesce(F.sum(hashed), F.lit(0)).alias("checksum")).select(
+            F.lit(name).alias("table_name"), "checksum"
+        )
+
+    return reduce(DataFrame.unionByName, [summed(name, table) for name, table in _tables(wh).items()])
+
+
 def _loads(spark: SparkSession, target: str) -> KeyedStore:
     return KeyedStore(spark, f"{target.rstrip('/')}/_loads", _COPY, ["folder"])
 
@@ -76,17 +93,22 @@ def current_copy(spark: SparkSession, target: str) -> str:
 def load_warehouse(source: Warehouse, target: str) -> DataFrame:
     """Copy the eleven tables below ``target`` and return the copy's control totals.
 
-    Fails, naming the table, when copy and source differ; the previous copy then stays
-    current. Loading again makes a fresh copy, never a longer one.
+    Claim lines are laid out by received date, so that a report reads only the files of
+    its days. Fails, naming the table, when copy and source differ in any cell or number
+    of rows; the previous copy then stays current. Loading again makes a fresh copy, never
+    a longer one.
     """
     spark = source.fact_claim.sparkSession
     folder = f"{target.rstrip('/')}/load-{uuid.uuid4().hex}"
     for name, table in _tables(source).items():
-        table.select(schemas.WAREHOUSE_TABLES[name].fieldNames()).write.parquet(table_path(folder, name))
+        table = table.select(schemas.WAREHOUSE_TABLES[name].fieldNames())
+        (by_received_date(table) if name == "fact_claim" else table).write.parquet(table_path(folder, name))
     totals_path = f"{folder}/totals"
     all_totals(scan_tables(spark, folder)).write.parquet(totals_path)
     totals = spark.read.parquet(totals_path)
-    wrong = totals.exceptAll(all_totals(source)).select("table_name").distinct().orderBy("table_name").collect()
+    changed = row_checksums(scan_tables(spark, folder)).exceptAll(row_checksums(source))
+    differing = totals.exceptAll(all_totals(source)).select("table_name").union(changed.select("table_name"))
+    wrong = differing.distinct().orderBy("table_name").collect()
     if wrong:
         raise RuntimeError("copy differs from source: " + ", ".join(r["table_name"] for r in wrong))
     _loads(spark, target).write(spark.createDataFrame([(folder,)], _COPY), folder)

@@ -4,6 +4,8 @@
     python -m volumewatch.jobs daily-monitor   --warehouse DIR --output DIR [--as-of DATE]
     python -m volumewatch.jobs ranking         --fetch-log DIR --output DIR
     python -m volumewatch.jobs crawl           --list-pages FILE --fetch-log DIR --output DIR
+    python -m volumewatch.jobs page-store      --fetch-log DIR --state DIR
+    python -m volumewatch.jobs ranking-refresh --state DIR --output DIR
     python -m volumewatch.jobs alert-ledger    --warehouse DIR --state DIR [--until DATE]
     python -m volumewatch.jobs claim-intake    --source DIR --state DIR
     python -m volumewatch.jobs claim-store     --source DIR --state DIR [--until DATE]
@@ -12,7 +14,8 @@
 ``--as-of`` defaults to today. The monitors write their segmented report to
 ``<output>/report`` (one part per sheet, replacing the previous run); the daily
 monitor also writes the weekly series to ``<output>/weekly``. The ranking writes
-the top names, the failed lookups and the printed report lines. ``claim-store`` adds the
+the top names, the failed lookups and the printed report lines. ``ranking-refresh`` repeats the
+crawl over the pages that ``page-store`` keeps. ``claim-store`` adds the
 newest deliveries to a store laid out by received month; given as ``--claim-store``, the
 monthly monitor reads its claim lines there and only the dimensions from the warehouse.
 """
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from volumewatch.functions.dates import as_date
 from volumewatch.operators.ranking import error_log
-from volumewatch.plans import claim_store, crawl, daily, load, monthly, nights, ranking, totals
+from volumewatch.plans import claim_store, crawl, daily, load, monthly, nights, ranking, refresh, totals
 from volumewatch.plans.common import DEFAULT_THRESHOLD
 from volumewatch.session import build_session
 from volumewatch.sources.jdbc import load_warehouse_from_database
@@ -123,6 +126,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--output", required=True)
     p.add_argument("--k", type=int, default=5)
     p.add_argument("--concurrency", type=int, default=8, help="requests in flight at once")
+    p = sub.add_parser("page-store")
+    p.add_argument("--fetch-log", required=True, help="fetch log whose newest requests are merged into the store")
+    p.add_argument("--state", required=True, help="lasting folder of the page store")
+    p = sub.add_parser("ranking-refresh")
+    p.add_argument("--state", required=True, help="folder of the page store; a stopped refresh resumes from it")
+    p.add_argument("--output", required=True)
+    p.add_argument("--concurrency", type=int, default=8, help="requests in flight at once")
     p = sub.add_parser("ranking")
     p.add_argument("--fetch-log", required=True)
     p.add_argument("--output", required=True)
@@ -161,6 +171,12 @@ def main(argv: list[str] | None = None) -> None:
         source = load_warehouse_from_database(spark, args.source) if database else scan_tables(spark, args.source)
         load.load_warehouse(source, args.target)
         print(load.current_copy(spark, args.target))
+    elif args.job == "page-store":
+        log = crawl.read_log(spark, args.fetch_log)
+        refresh.merge_log(ranking.page_store(spark, f"{args.state.rstrip('/')}/pages"), log)
+    elif args.job == "ranking-refresh":
+        moved = refresh.refresh_ranking(spark, args.state, crawl.over_http(args.concurrency))
+        moved.write.mode("overwrite").parquet(args.output)
     elif args.job == "crawl":
         urls = spark.read.text(args.list_pages).select(F.col("value").alias("url"))
         scored = crawl.crawl_names(urls, args.fetch_log, crawl.over_http(args.concurrency))

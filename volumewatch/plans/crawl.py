@@ -41,13 +41,16 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
         return spark.createDataFrame([], schemas.HTTP_RESPONSES)
 
 
-def fetch_missing(urls: DataFrame, log_path: str, fetch: Fetch, group_size: int = GROUP_SIZE) -> None:
-    """Request each distinct URL that the log has no response to.
+def fetch_missing(
+    urls: DataFrame, log_path: str, fetch: Fetch, group_size: int = GROUP_SIZE, until_good: bool = False
+) -> None:
+    """Request each distinct URL that the log has no response to, or no good one with ``until_good``.
 
     The URLs are requested in groups of about ``group_size``, and each group is appended
     when it is finished, so a stopped run loses one group at most.
     """
-    logged = read_log(urls.sparkSession, log_path).select("url")
+    log = read_log(urls.sparkSession, log_path)
+    logged = (pages.good_responses(log) if until_good else log).select("url")
     wanted = urls.select("url").where(F.col("url").isNotNull()).distinct()
     pending = reliable_checkpoint(wanted.join(logged, "url", "left_anti"))
     groups = -(-pending.count() // group_size)
@@ -60,10 +63,10 @@ def crawl_names(list_pages: DataFrame, log_path: str, fetch: Fetch, group_size:
     """Fetch the list pages, then every listed name's statistics page, and score the names.
 
     ``list_pages`` has a ``url`` column. Fails, naming the URL, when a list page is not
-    usable. Returns ``name, url, hits, reason``, with hits -1 where no count was found.
+    usable; the next run with the same log requests that page again. Returns ``name, url, hits, reason``, with hits -1 where no count was found.
     """
     spark = list_pages.sparkSession
-    fetch_missing(list_pages, log_path, fetch, group_size)
+    fetch_missing(list_pages, log_path, fetch, group_size, until_good=True)
     fetched = read_log(spark, log_path).join(list_pages.select("url").distinct(), "url", "left_semi")
     names = reliable_checkpoint(extract_names(fetched, prefix=""))
     fetch_missing(names.select(build_url(STATS_URL_PREFIX, F.col("name")).alias("url")), log_path, fetch, group_size)

@@ -3,9 +3,13 @@ an embedded in-memory database, and the report round trip."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import socket
 import sys
 import tempfile
+import threading
+import time
 
 from conftest import data_dir, normalise
 from pyspark import cloudpickle
@@ -48,9 +52,53 @@ def test_fetch_records_failures_and_appends(spark):
     assert len({r.response_id for r in rows}) == len(rows)
 
 
-def test_pending_urls(spark):
-    plan = spark.createDataFrame([("a", "u1", 0, True), ("b", "u2", 3, False)], "name string, url string, attempts bigint, pending boolean")
-    assert [r.url for r in http.pending_urls(plan).collect()] == ["u1"]
+class Wire:
+    """Both ends of made-up connections inside this process: no port is opened."""
+
+    def __init__(self, *answers):
+        self.answers, self.opened, self.asked = iter(answers), 0, []
+
+    def connect(self, scheme, netloc):
+        ours, theirs = socket.socketpair()
+        self.opened += 1
+
+        def serve():
+            with contextlib.suppress(OSError), theirs, theirs.makefile("rb") as lines:
+                while line := lines.readline():
+                    self.asked.append(line.split()[1].decode())
+                    while lines.readline().strip():
+                        pass
+                    for part in next(self.answers):
+                        time.sleep(part) if isinstance(part, float) else theirs.sendall(part)
+
+        threading.Thread(target=serve, daemon=True).start()
+        connection = http.http.client.HTTPConnection(netloc)
+        connection.sock = ours
+        return connection
+
+
+def page(body: bytes, status: str = "200 OK", more: bytes = b"") -> bytes:
+    return b"HTTP/1.1 %s\r\nContent-Type: text/html\r\nContent-Length: %d\r\n%s\r\n%s" % (status.encode(), len(body), more, body)
+
+
+def test_requests_share_a_connection_and_follow_redirects():
+    wire = Wire([page(b"one")], [page(b"", "302 Found", b"Location: /b c\r\n")], [page(b"two")], [page(b"none", "404 Not Found")])
+    get = http.Connections(connect=wire.connect).get
+    assert get("http://x/Ada L", 5) == (200, "text/html", b"one", None)
+    assert get("http://x/a", 5) == (200, "text/html", b"two", None)
+    assert get("http://x/é?q=1", 5) == (404, "text/html", b"none", None)
+    assert wire.asked == ["/Ada%20L", "/a", "/b%20c", "/%C3%A9?q=1"] and wire.opened == 1
+
+
+def test_slow_large_and_broken_answers_end_as_errors():
+    drip = [part for _ in range(100) for part in (b"x", 0.05)]
+    head = b"HTTP/1.1 200 OK\r\n\r\n"
+    for answer in ([head, *drip], drip, [b"HTTP/1.1 200 OK\r\nContent-Length: 90\r\n\r\n", *drip]):
+        started = time.monotonic()
+        assert http.Connections(connect=Wire(answer).connect).get("http://x/", 0.5) == (None, None, None, "timed out")
+        assert time.monotonic() - started < 2
+    assert "over 10 bytes" in http.Connections(10, Wire([page(b"x" * 11)]).connect).get("http://x/", 5)[3]
+    assert http.Connections().get("ftp://x/", 5)[3] == "unknown url type: ftp"
 
 
 def test_jdbc_round_trip_on_embedded_database(spark):
@@ -71,6 +119,12 @@ def test_jdbc_round_trip_on_embedded_database(spark):
     assert normalise(got.collect()) == normalise(want.collect())
     query = jdbc.read_database(spark, url, query='SELECT "dimclientkey", COUNT(*) AS n FROM fact_claim GROUP BY "dimclientkey"', **options)
     assert query.count() == wh.fact_claim.select("dimclientkey").distinct().count()
+    claims = 'SELECT "claim_id", "dimclientkey" FROM fact_claim WHERE "dimclientkey" <> 1000'
+    split = jdbc.read_database(spark, url, query=claims, partition_column="dimclientkey", num_partitions=4, **options)
+    assert split.rdd.getNumPartitions() == 4
+    assert split.rdd.glom().map(len).filter(lambda n: n > 0).count() > 1
+    want = wh.fact_claim.where("dimclientkey <> 1000").select("claim_id", "dimclientkey")
+    assert normalise(split.collect()) == normalise(want.collect())
 
 
 def test_report_round_trip_with_an_empty_sheet(spark, sf001):

@@ -11,6 +11,7 @@ import tempfile
 import threading
 import time
 
+import pytest
 from conftest import data_dir, normalise
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -136,6 +137,11 @@ def test_report_round_trip_with_an_empty_sheet(spark, sf001):
     assert normalise(back.collect()) == normalise(report.where(F.col("sheet") != "WC").collect())
     wc = read_report(spark, out, schemas.MONTHLY_REPORT, sheet="WC")
     assert wc.count() == 0 and wc.columns == schemas.MONTHLY_REPORT.fieldNames()
+    # A run that fails half way leaves the report before it.
+    broken = report.withColumn("claims", F.when(F.col("sheet") == "WC", F.raise_error(F.lit("broken"))).otherwise(F.col("claims")))
+    with pytest.raises(Exception, match="broken"):
+        write_report(broken, out)
+    assert read_report(spark, out, schemas.MONTHLY_REPORT).count() == back.count()
     # A second run replaces the first, sheets included.
     write_report(report.where(F.col("sheet") == "Dental"), out)
     assert {r.sheet for r in read_report(spark, out, schemas.MONTHLY_REPORT).collect()} == {"Dental"}

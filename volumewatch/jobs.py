@@ -12,7 +12,7 @@
     python -m volumewatch.jobs warehouse-load  --source DIR|JDBC-URL --target DIR
 
 ``--as-of`` defaults to today. The monitors write their segmented report to
-``<output>/report`` (one part per sheet, replacing the previous run); the daily
+a new folder in ``<output>/report`` (one part per sheet) and print its name; the daily
 monitor also writes the weekly series to ``<output>/weekly``. The ranking writes
 the top names, the failed lookups and the printed report lines. ``ranking-refresh`` repeats the
 crawl over the pages that ``page-store`` keeps. ``claim-store`` adds the
@@ -55,7 +55,7 @@ def run_monthly_monitor(
     day = as_date(as_of) if as_of is not None else dt.date.today()
     wh = scan_tables(spark, warehouse)
     report = monthly.monitor_report(claim_store.window_warehouse(wh, store, day) if store else wh, day, threshold)
-    write_report(report, f"{output.rstrip('/')}/report", format)
+    print(write_report(report, f"{output.rstrip('/')}/report", format))
     return report
 
 
@@ -79,7 +79,7 @@ def run_daily_monitor(
     try:
         factor = daily.factor_for(day, project)
         report = daily.daily_report(daily.scored_daily(history, factor), threshold)
-        write_report(report, f"{output.rstrip('/')}/report", format)
+        print(write_report(report, f"{output.rstrip('/')}/report", format))
         weekly = daily.weekly_series(history, daily.factor_for(day))
         weekly.write.mode("overwrite").format(format).save(f"{output.rstrip('/')}/weekly")
     finally:

@@ -133,6 +133,10 @@ def exact_eligible(claim_eligible: Column) -> Column:
     return claim_eligible == F.lit("Eligible")
 
 
+# The dimensions that can outgrow a broadcast.
+LARGE_DIMENSIONS = ("dim_client", "dim_provider")
+
+
 def weighted_lines(
     wh: Warehouse,
     *,
@@ -144,6 +148,7 @@ def weighted_lines(
     with_week: bool = False,
     with_loaded_at: bool = False,
     attributes: dict[str, str] | None = None,
+    spread: int = 1,
 ) -> DataFrame:
     """The joined claim lines with pre-weighted measures.
 
@@ -159,7 +164,9 @@ def weighted_lines(
     inclusive; the matching date-key range is also pushed into the fact scan so
     Parquet row groups outside it are skipped. ``client`` and ``product`` optionally
     transform the series columns (to fold spellings). ``attributes`` names one further
-    column to carry for each dimension in it.
+    column to carry for each dimension in it. ``spread`` cuts the lines of each client and
+    each provider into so many groups, which are joined apart: for streams, where Spark
+    does not split a skewed join itself.
     """
     fact = wh.fact_claim
     calendar = wh.dim("dim_date")
@@ -194,6 +201,8 @@ def weighted_lines(
     keep = ["claim_count", F.col("cm_allowed").alias("allowed")]
     if with_loaded_at:
         keep.append("loaded_at")
+    if spread > 1:
+        keep.append(F.pmod(F.xxhash64(*fact.columns), F.lit(spread)).cast("int").alias("_group"))
     lines = fact.select(*keep, *[fact_key for fact_key, _ in DIMENSION_KEYS.values()])
     weight = F.lit(1).cast("bigint")
     for step, (name, columns, where) in enumerate(dims):
@@ -204,7 +213,11 @@ def weighted_lines(
         # range pushed into the fact scan above only skips row groups.
         copies = _copies(calendar if name == "dim_date" else wh.dim(name), dim_key, columns, where)
         copies = copies.withColumnsRenamed({dim_key: fact_key, "copies": f"_copies{step}"})
-        lines = lines.join(copies, fact_key, "inner")
+        keys = [fact_key]
+        if spread > 1 and name in LARGE_DIMENSIONS:
+            copies = copies.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+            keys.append("_group")
+        lines = lines.join(copies, keys, "inner")
         weight = weight * F.col(f"_copies{step}")
 
     return lines.select(

@@ -28,6 +28,10 @@ from volumewatch.schemas import MONTHLY_REPORT
 from volumewatch.sources.warehouse import Warehouse, scan_tables
 
 
+# Groups into which the lines of one client, or one provider, are cut before they are joined.
+SPREAD = 16
+
+
 def stream_path(location: str, name: str) -> str:
     """A path pattern that matches the table ``<name>.parquet`` whether it is one file
     or a folder of part files (the file stream source needs a pattern for a file)."""
@@ -68,7 +72,7 @@ def start_monthly_volume(
     """Start the continuous monthly totals over a stream of claim lines."""
     spark = fact.sparkSession
     store = KeyedStore(spark, store_root, TOTALS_SCHEMA, TOTALS_KEYS)
-    totals = running_totals(star.weighted_lines(wh.with_fact(fact)))
+    totals = running_totals(star.weighted_lines(wh.with_fact(fact), spread=SPREAD))
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(_upsert_batches(store))
     if available_now:
@@ -118,7 +122,7 @@ def start_monitor_alerts(
         alerts_store.write(alerts_from_totals(totals_store.read(), day, threshold), str(batch_id))
 
     lines = star.weighted_lines(
-        wh.with_fact(fact), date_from=day - dt.timedelta(days=TRAILING_DAYS), date_to=day
+        wh.with_fact(fact), date_from=day - dt.timedelta(days=TRAILING_DAYS), date_to=day, spread=SPREAD
     )
     writer = running_totals(lines).writeStream.outputMode("update")
     writer = writer.option("checkpointLocation", f"{root}/checkpoint")

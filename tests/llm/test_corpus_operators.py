@@ -14,6 +14,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from volumewatch.llm import (
@@ -215,6 +216,22 @@ def test_vector_search_equals_brute_force(spark):
     assert {tuple(r) for r in got} == want
 
 
+def test_vector_search_reads_few_exact_vectors(spark):
+    rng = np.random.default_rng(5)
+    vectors = [(i, np.floor(rng.normal(0, 8, 16)).tolist()) for i in range(3000)]
+    table = spark.createDataFrame(vectors, "vec_id bigint, vector array<double>").withColumn("row", F.col("vec_id"))
+    asked = table.where("vec_id < 10")
+    found = vector_search.scan_cells(table, asked, 5).collect()
+    whole = np.array([v for _, v in vectors])
+    for q in range(10):
+        own = {r.vec_id: r.upper for r in found if r.query_id == q}
+        scores = whole @ whole[q]
+        assert 5 <= len(own) < 60
+        assert all(upper >= scores[i] for i, upper in own.items())
+        others = np.delete(np.arange(3000), q)
+        assert set(others[np.argsort(-scores[others])[:5]].tolist()) <= own.keys()
+
+
 def cheapest_repair(roles: list[str | None], costs: chat_format.Costs) -> int:
     """The least cost over every way to keep, relabel or merge each turn and to insert turns."""
     best = {(0, chat_format.START): 0}

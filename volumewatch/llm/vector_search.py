@@ -1,8 +1,9 @@
 """Exact top-k search by inner product with a vector-approximation file.
 
-Every vector is also stored as small cell numbers, one per component. A scan of the cells
-bounds each candidate's score from above; exact vectors are then read in the order of
-their bounds until no unread candidate can reach the k-th best score.
+Every vector is stored once more as cell numbers, one byte for each component. A scan of the
+cells bounds the scores of all vectors; exact vectors are then read in the order of their
+bounds: first as many as results are wanted, then those whose bound still reaches the worst
+of these. Most vectors are never read.
 """
 
 from __future__ import annotations
@@ -10,16 +11,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from volumewatch.llm.bloom import membership
 from volumewatch.llm.tables import read_table, settle
 
 RESULTS = 20
 SCALE = 64
 QUERY_STEP = 20
-CELLS = 64
+CELLS = 256
 QUERIES_PER_BLOCK = 1024
 ROWS_PER_BLOCK = 8192
 
@@ -33,106 +36,135 @@ def scaled_vectors(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     )
 
 
-class Approximation:
-    """Vectors as cells: per component, the value range is cut into equally wide cells."""
+class Grid:
+    """Equally wide cells between the least and the greatest value of each component."""
 
-    def __init__(self, vectors: np.ndarray, cells: int = CELLS):
-        self.low = vectors.min(axis=0)
-        self.step = np.maximum((vectors.max(axis=0) - self.low) / cells, 1e-9)
-        self.codes = np.minimum((vectors - self.low) / self.step, cells - 1).astype(np.uint8)
+    def __init__(self, low: np.ndarray, high: np.ndarray):
+        self.low = low
+        self.step = np.maximum((high - low) / CELLS, 1e-9)
 
-    def upper_bounds(self, queries: np.ndarray) -> np.ndarray:
-        """No vector's inner product with a query exceeds its bound."""
-        floor = self.low + (self.codes - 1e-6) * self.step
-        ceiling = self.low + (self.codes + 1 + 1e-6) * self.step
-        return np.maximum(queries, 0) @ ceiling.T + np.minimum(queries, 0) @ floor.T
+    def codes(self, vectors: np.ndarray) -> np.ndarray:
+        return np.clip((vectors - self.low) / self.step, 0, CELLS - 1).astype(np.uint8)
 
+    def upper_bounds(self, queries: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A bound that no score exceeds, for each query and cell, and how far below it a score can lie."""
+        scaled = queries * self.step
+        reach = np.abs(scaled).sum(axis=1) * (1 + 1e-6) + 1e-6  # with room for rounding
+        fixed = queries @ self.low + np.maximum(scaled, 0).sum(axis=1) + 1e-6 * reach
+        return scaled @ codes.T.astype(np.float64) + fixed[:, None], reach
 
-def nearest(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int) -> tuple:
-    """Ids and scores of the ``k`` best vectors, ties to the smaller id."""
-    size = min(4 * k, len(ids))
-    while True:
-        if size < len(ids):
-            order = np.argpartition(-bounds, size)
-            read, unread = order[:size], bounds[order[size]]
-        else:
-            read, unread = np.arange(len(ids)), -np.inf
-        scores = vectors[read] @ query
-        best = np.lexsort([ids[read], -scores])[:k]
-        if unread == -np.inf or unread < scores[best[-1]]:
-            return ids[read][best], scores[best]
-        size = min(4 * size, len(ids))
 
+def fit_grid(vectors: DataFrame) -> Grid:
+    """The grid over all vectors; only two numbers for each component reach the driver."""
+    width = max(vectors.agg(F.max(F.size("vector"))).first()[0] or 1, 1)
 
-def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = RESULTS) -> DataFrame:
-    """``query_id, rank, vec_id, score``: each query's ``k`` best vectors other than its own.
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                held = _matrix(batch["vector"], width)
+                columns = [pa.array(range(width), pa.int32()), pa.array(held.min(axis=0)), pa.array(held.max(axis=0))]
+                yield pa.RecordBatch.from_arrays(columns, names=["place", "low", "high"])
 
-    Both tables have ``vec_id, vector`` with whole-numbered components; scores are exact
-    while they stay below 2**53. Ties go to the smaller vec_id; a query with fewer
-    candidates gets them all. Of vectors of unequal length the shorter one counts as
-    filled up with zeros. Queries and vectors meet in blocks, each pair of blocks in one
-    row, and only the best ``k`` of a block go on.
+    found = vectors.select("vector").mapInArrow(ends, "place int, low double, high double")
+    rows = sorted(found.groupBy("place").agg(F.min("low"), F.max("high")).collect())
+    low, high = np.array([r[1:] for r in rows]).reshape(-1, 2).T if rows else np.zeros((2, width))
+    return Grid(low, high)
+
+
+def scan_cells(numbered: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``query_id, row, vec_id, upper, place``: the vectors that can be among a query's best ``k``.
+
+    ``upper`` bounds the score, and ``place`` counts a query's vectors by it. Queries and
+    cells meet in blocks, each pair of blocks in one row; a block passes on what its own best
+    ``k`` don't rule out, and so do all blocks together.
     """
     groups = max(1, -(-queries.count() // QUERIES_PER_BLOCK))
+    grid = fit_grid(numbered)
+    width = len(grid.low)
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_PER_BLOCK):
                 part = batch.slice(start, ROWS_PER_BLOCK)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([part["vec_id"].to_pylist()]), pa.array([part["vector"].to_pylist()])],
-                    names=["ids", "vectors"],
-                )
+                columns = [[part[c].to_pylist()] for c in ("row", "vec_id")]
+                columns.append([grid.codes(_matrix(part["vector"], width)).tobytes()])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["rows", "ids", "codes"])
 
-    stored = vectors.mapInArrow(blocks, "ids array<bigint>, vectors array<array<double>>").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
-    )
+    cells = settle(numbered.mapInArrow(encode, "rows array<bigint>, ids array<bigint>, codes binary"))
     asked = (
         queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("block"))
         .agg(F.collect_list(F.struct("vec_id", "vector")).alias("asked"))
         .select("block", F.col("asked.vec_id").alias("query_ids"), F.col("asked.vector").alias("queries"))
     )
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in range(batch.num_rows):
-                row = {c: batch[c][number].values for c in ("ids", "vectors", "query_ids", "queries")}
-                ids, query_ids = row["ids"].to_numpy(), row["query_ids"].to_numpy()
-                width = max(_width(row["vectors"]), _width(row["queries"]))
-                held, wanted = _matrix(row["vectors"], width), _matrix(row["queries"], width)
-                approximation = Approximation(held)
+                rows, ids, query_ids = (batch[c][number].values.to_numpy() for c in ("rows", "ids", "query_ids"))
+                codes = np.frombuffer(batch["codes"][number].as_py(), np.uint8).reshape(len(ids), width)
+                wanted = _matrix(batch["queries"][number].values, width)
                 for start in range(0, len(wanted), 128):
-                    bounds = approximation.upper_bounds(wanted[start : start + 128])
-                    found = [
-                        (query_id, *nearest(query, ids[ids != query_id], held[ids != query_id], own[ids != query_id], k))
-                        for query_id, query, own in zip(query_ids[start:], wanted[start:], bounds, strict=False)
-                        if (ids != query_id).any()
-                    ]
-                    if found:
-                        yield pa.RecordBatch.from_arrays(
-                            [
-                                pa.array(np.repeat([f[0] for f in found], [len(f[1]) for f in found])),
-                                pa.array(np.concatenate([f[1] for f in found])),
-                                pa.array(np.concatenate([f[2] for f in found]).astype(np.int64)),
-                            ],
-                            names=["query_id", "vec_id", "score"],
-                        )
+                    upper, reach = grid.upper_bounds(wanted[start : start + 128], codes)
+                    asking = query_ids[start : start + 128]
+                    upper[asking[:, None] == ids[None, :]] = -np.inf
+                    best = np.partition(upper, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(upper), -np.inf)
+                    query, found = np.nonzero((upper >= (best - reach)[:, None]) & (upper > -np.inf))
+                    columns = [asking[query], rows[found], ids[found], upper[query, found], reach[query]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c) for c in columns], names=["query_id", "row", "vec_id", "upper", "reach"]
+                    )
+
+    met = cells.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).join(asked, "block").drop("block")
+    bounded = met.mapInArrow(scan, "query_id bigint, row bigint, vec_id bigint, upper double, reach double")
+    of_query = Window.partitionBy("query_id")
+    placed = bounded.withColumn("place", F.row_number().over(of_query.orderBy(F.desc("upper"), "row")))
+    last = F.max(F.when(F.col("place") == k, F.col("upper"))).over(of_query)
+    return (
+        placed.withColumn("last", last)
+        .where(F.col("last").isNull() | (F.col("upper") >= F.col("last") - F.col("reach")))
+        .drop("last", "reach")
+    )
+
+
+def read_scores(candidates: DataFrame, numbered: DataFrame, queries: DataFrame) -> DataFrame:
+    """``query_id, vec_id, score`` of the candidates, from their exact vectors.
 
+    Vectors that are surely no candidates stay where they are."""
+
+    @F.pandas_udf("bigint")
+    def product(ones: pd.Series, others: pd.Series) -> pd.Series:
+        pairs = ((a[: len(b)], b[: len(a)]) for a, b in zip(ones, others, strict=True))
+        return pd.Series([int(a @ b) for a, b in pairs], dtype="int64")
+
+    chosen = numbered.where(membership(candidates.select("row"))(F.col("row"))).select("row", "vector")
+    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
+    read = candidates.join(chosen, "row").join(asked, "query_id")
+    return read.select("query_id", "vec_id", product("vector", "query").alias("score"))
+
+
+def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = RESULTS) -> DataFrame:
+    """``query_id, rank, vec_id, score``: each query's ``k`` best vectors other than its own.
+
+    Both tables have ``vec_id, vector`` with whole-numbered components; scores are exact
+    while they stay below 2**53. Ties go to the smaller vec_id; a query with fewer
+    candidates gets them all. Of vectors of unequal length the shorter one counts as
+    filled up with zeros. Rows that repeat a vec_id are vectors of their own.
+    """
+    numbered = settle(vectors.select("vec_id", "vector")).withColumn("row", F.monotonically_increasing_id())
+    candidates = settle(scan_cells(numbered, queries, k))
+    first = settle(read_scores(candidates.where(F.col("place") <= k), numbered, queries))
+    # With k scores known, only bounds that reach the least of them can still change the result.
+    worst = first.groupBy("query_id").agg(F.min("score").alias("worst"))
+    open_still = candidates.where(F.col("place") > k).join(worst, "query_id").where("upper >= worst").drop("worst")
+    scored = first.unionByName(read_scores(open_still, numbered, queries))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        stored.join(asked, "block")
-        .drop("block")
-        .mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-        .withColumn("rank", F.row_number().over(best))
+        scored.withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
 
 
-def _width(vectors: pa.Array) -> int:
-    return int(np.diff(vectors.offsets.to_numpy()).max(initial=1))
-
-
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     lengths = np.diff(vectors.offsets.to_numpy())
     whole = np.zeros((len(vectors), max(width, 1)))
@@ -142,5 +174,5 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
     """The 20 best matches, among all embeddings, of every embedding whose id is divisible by 20."""
-    vectors = settle(scaled_vectors(read_table(spark, location, "embeddings")))
+    vectors = scaled_vectors(read_table(spark, location, "embeddings"))
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0))

@@ -200,6 +200,33 @@ def test_packing_holds_every_token_once(docs, texts):
     assert max(ends.values()) <= 64
 
 
+def test_packing_takes_the_tightest_window():
+    rng = random.Random(17)
+    for size in (64, 100):
+        lengths = [rng.choice([0, 1, rng.randint(1, size), rng.randint(1, 5 * size)]) for _ in range(300)]
+        fills: Counter[int] = Counter()
+        for _, _, length, sequence, _ in packing.pack(lengths, size):
+            fills[sequence] += length
+        rooms: list[int] = []
+        for rest in sorted((n % size for n in lengths if n % size), reverse=True):
+            fitting = [room for room in rooms if room >= rest]
+            if fitting:
+                rooms.remove(min(fitting))
+            rooms.append((min(fitting) if fitting else size) - rest)
+        want = [size] * sum(n // size for n in lengths) + [size - room for room in rooms]
+        assert sorted(f for f in fills.values() if 2 * f >= size) == sorted(f for f in want if 2 * f >= size)
+        assert sum(fills.values()) == sum(lengths)
+
+
+def test_pair_sums_equal_a_double_loop():
+    rng = np.random.default_rng(9)
+    model = quality_classifier.FactorisationMachine(0.3, rng.normal(size=12), rng.normal(size=(12, 4)))
+    rows = rng.normal(size=(5, 12))
+    for row, margin in zip(rows, model.margins(rows), strict=True):
+        pairs = sum(row[i] * row[j] * model.factors[i] @ model.factors[j] for i in range(12) for j in range(i))
+        assert margin == pytest.approx(model.bias + row @ model.weights + pairs)
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, rng.normal(0, 0.3, 8).tolist()) for i in range(300)]

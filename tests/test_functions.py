@@ -26,7 +26,6 @@ def test_month_ids_and_window(spark):
     assert one(spark, dates.month_id("2024-01-31")) == 202401
     assert one(spark, dates.previous_month_id("2024-01-15")) == 202312
     assert one(spark, dates.previous_month_id(dt.date(2024, 3, 31))) == 202402
-    assert one(spark, dates.window_start("2024-04-15")) == dt.date(2023, 12, 17)
     assert one(spark, dates.days_in_month("2024-02-10")) == 29
 
 
@@ -67,10 +66,6 @@ def test_build_url_keeps_spaces(spark):
     assert one(spark, text.build_url("https://h/a/", F.lit("Émile Borel"))) == "https://h/a/Émile Borel"
 
 
-def test_split_lines_keeps_carriage_returns(spark):
-    assert one(spark, text.split_lines(F.lit("A\r\nB\n"))) == ["A\r", "B", ""]
-
-
 def test_bodies_with_unusable_charsets_decode_as_utf8():
     from volumewatch.operators.html import decode_body
 

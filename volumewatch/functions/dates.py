@@ -47,11 +47,6 @@ def run_rate_factor(date) -> Column:
     return days_in_month(d).cast("double") / F.dayofmonth(d).cast("double")
 
 
-def window_start(as_of, days: int = TRAILING_DAYS) -> Column:
-    """First date of the trailing window that ends on ``as_of``."""
-    return F.date_sub(_date(as_of), days)
-
-
 def as_date(value) -> dt.date:
     """Normalise a date-like parameter (date, datetime or ISO string) to a date."""
     if isinstance(value, dt.datetime):

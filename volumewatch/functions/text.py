@@ -32,11 +32,6 @@ def contains_text(text: Column, needle: str, ignore_case: bool = False) -> Colum
     return F.coalesce(text.contains(needle), F.lit(False))
 
 
-def split_lines(text: Column) -> Column:
-    """Split on line feed only (a carriage return stays part of the line)."""
-    return F.split(text, "\n", -1)
-
-
 def strip_text(text: Column) -> Column:
     """Strip the Unicode whitespace of ``WHITESPACE`` from both ends."""
     return F.btrim(text, F.lit(WHITESPACE))
@@ -57,11 +52,6 @@ def parse_count(text: Column) -> Column:
     return F.when(cleaned.rlike(COUNT_PATTERN), cleaned.try_cast("bigint"))
 
 
-def report_line(template: str, *cols: Column) -> Column:
-    """Format a printed report line from columns (``%s`` and ``%d`` placeholders)."""
-    return F.format_string(template, *cols)
-
-
 # A word: a longest run of letters, combining marks and digits.
 WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 

@@ -26,7 +26,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volumewatch.functions.dates import as_date
 from volumewatch.schemas import DIMENSION_KEYS
 from volumewatch.sources.warehouse import Warehouse
 
@@ -109,25 +108,6 @@ def date_key_bounds(calendar: DataFrame) -> tuple[int | None, int | None]:
     return row["lo"], row["hi"]
 
 
-REPORT_COLUMNS = ("client", "product", "month_id", "week_id", "date_day", "claim_count", "allowed")
-
-
-def project_claims(lines: DataFrame) -> DataFrame:
-    """The columns the volume reports read from conformed lines."""
-    return lines.select(*REPORT_COLUMNS)
-
-
-def eligible_only(lines: DataFrame, col: str = "claim_eligible", value: str = "Eligible") -> DataFrame:
-    """Lines whose eligibility is exactly ``value`` (NULL is not eligible)."""
-    return lines.where(F.col(col) == F.lit(value))
-
-
-def trailing_days(lines: DataFrame, date_col: str, as_of, days: int = 120) -> DataFrame:
-    """Lines dated from ``as_of - days`` to ``as_of``, both inclusive."""
-    day = as_date(as_of)
-    return lines.where(F.col(date_col).between(F.lit(day - dt.timedelta(days=days)), F.lit(day)))
-
-
 def exact_eligible(claim_eligible: Column) -> Column:
     """Eligibility as the reports test it: exactly 'Eligible'."""
     return claim_eligible == F.lit("Eligible")

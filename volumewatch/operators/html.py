@@ -77,6 +77,10 @@ class _ElementCollector(HTMLParser):
         self.pending: list[str] = []
         self.raw_depth = 0
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Nothing here asks for line numbers, so they are not counted."""
+        return j
+
     def _flush(self) -> None:
         if not self.pending:
             return

@@ -46,6 +46,7 @@ def latest_response_per_url(spark: SparkSession, location: str) -> DataFrame:
     return _latest(spark, location)
 
 
+PAGES_PER_PART = 10_000  # rows with whole page bodies
 PAGE_STORE_SCHEMA = T.StructType(
     list(schemas.HTTP_RESPONSES.fields)
     + [T.StructField("attempts", T.LongType()), T.StructField("good", T.BooleanType())]
@@ -54,7 +55,7 @@ PAGE_STORE_SCHEMA = T.StructType(
 
 def page_store(spark: SparkSession, root: str) -> KeyedStore:
     """The page store: the latest response per URL, as kept by ``upsert_page_store``."""
-    return KeyedStore(spark, root, PAGE_STORE_SCHEMA, ["url"])
+    return KeyedStore(spark, root, PAGE_STORE_SCHEMA, ["url"], rows_per_part=PAGES_PER_PART)
 
 
 def upsert_page_store(store: KeyedStore, responses: DataFrame, token: str) -> Commit:
@@ -66,22 +67,18 @@ def upsert_page_store(store: KeyedStore, responses: DataFrame, token: str) -> Co
     """
     if store.holds(token):
         return store.head()
-    base = store.head()
     fields = ["requested_at", "response_id", "status", "content_type", "body", "error"]
-    merged = (
-        store.read(base)
-        .select("url", *fields, "attempts")
-        .unionByName(pages.latest_responses(responses).select("url", *fields, "attempts"))
-        .groupBy("url")
-        .agg(F.max(F.struct(*fields)).alias("r"), F.sum("attempts").alias("attempts"))
-        .select(
-            "url",
-            *[F.col(f"r.{c}").alias(c) for c in fields],
-            F.col("attempts").cast("bigint").alias("attempts"),
+
+    def merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(fresh)
+            .groupBy("url")
+            .agg(F.max(F.struct(*fields)).alias("r"), F.sum("attempts").alias("attempts"))
+            .select("url", "r.*", "attempts")
+            .withColumn("good", pages.good_response(F.col("status"), F.col("content_type")))
         )
-        .withColumn("good", pages.good_response(F.col("status"), F.col("content_type")))
-    )
-    return store.write(merged, token, base)
+
+    return store.merge(pages.latest_responses(responses), merged, token)
 
 
 def _names(responses: DataFrame, prefix: str) -> DataFrame:

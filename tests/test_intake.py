@@ -26,7 +26,8 @@ def test_later_deliveries_release_and_quarantine_over_restarts(spark):
         [{"claim_id": 3, "dimclaimtypekey": 7}, {"claim_id": 3, "dimclaimstatuskey": 7}],
     ]
     files = tempfile.mkdtemp(prefix="vw-delivered-")
-    taken = intake.Intake(spark, tempfile.mkdtemp(prefix="vw-intake-"))
+    # Parts of one row: later batches meet a table of several parts.
+    taken = intake.Intake(spark, tempfile.mkdtemp(prefix="vw-intake-"), rows_per_part=1)
     for day, rows in zip(days, deliveries, strict=True):
         wh = build_warehouse(spark, [row | {"loaded_at": day} for row in rows])
         wh.fact_claim.coalesce(1).write.mode("append").parquet(files)
@@ -41,7 +42,9 @@ def test_later_deliveries_release_and_quarantine_over_restarts(spark):
         2: (2, False, ["dim_product"]),
         3: (4, False, ["dim_claim_status", "dim_claim_type"]),
     }
-    assert taken.accepted.read().select("claim_id", F.col("dimclientkey")).collect() == [(1, 1)]
+    assert taken.store.head().width > 1
+    assert {r.claim_id for r in taken.quarantined().collect()} == {2, 3}
+    assert taken.accepted().select("claim_id", F.col("dimclientkey")).collect() == [(1, 1)]
     # Everything at once, with a new folder, decides the same.
     again = intake.Intake(spark, tempfile.mkdtemp(prefix="vw-intake-"))
     again.start(spark.readStream.schema(schemas.FACT_CLAIM).parquet(files), wh).awaitTermination()

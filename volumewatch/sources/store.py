@@ -63,14 +63,26 @@ class Commit:
 
 
 class KeyedStore:
+    """A table with one row for each value of ``keys``.
+
+    Rows that agree in ``split_by`` (default all keys) always lie in the same part.
+    """
+
     def __init__(
-        self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], rows_per_part: int = ROWS_PER_PART
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        keys: list[str],
+        rows_per_part: int = ROWS_PER_PART,
+        split_by: list[str] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = keys
         self.rows_per_part = rows_per_part
+        self.split_by = split_by or keys
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/v={version}"
@@ -110,7 +122,7 @@ class KeyedStore:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _part_of(self, width: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(width)).cast("int").alias(_PART)
+        return F.pmod(F.xxhash64(*self.split_by), F.lit(width)).cast("int").alias(_PART)
 
     def _typed(self, df: DataFrame) -> DataFrame:
         """The table's columns in its own types, on which the hash of a key depends."""
@@ -154,8 +166,8 @@ class KeyedStore:
     ) -> Commit:
         """Replace the rows of every part that ``updates`` touch by ``combine(stored, updates)``.
 
-        ``combine`` must treat each key by itself: it sees all stored rows with the keys of
-        ``updates``, and some others, which it has to return as they are.
+        ``combine`` sees all stored rows that agree with one of ``updates`` in ``split_by``, and
+        some others, which it has to return as they are.
         """
         base = base or self.head()
         width, updates = self._width_after(base), self._typed(updates)
@@ -170,20 +182,16 @@ class KeyedStore:
         finally:
             updates.unpersist()
 
-    def _key_match(self, left: str, right: str) -> Column:
-        cond = F.lit(True)
-        for k in self.keys:
-            cond = cond & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-        return cond
+    def replaced(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        """``fresh`` and those rows of ``stored`` whose key it lacks; NULL keys match NULL."""
+        same_key = F.lit(True)
+        for key in self.keys:
+            same_key = same_key & F.col(f"s.{key}").eqNullSafe(F.col(f"u.{key}"))
+        return stored.alias("s").join(fresh.alias("u"), same_key, "left_anti").unionByName(fresh)
 
     def replace_rows(self, updates: DataFrame, token: str | None, base: Commit | None = None) -> Commit:
-        """Upsert: rows of ``updates`` replace the stored rows with the same key
-        (NULL keys match NULL); other stored rows stay."""
-
-        def replaced(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            return stored.alias("s").join(fresh.alias("u"), self._key_match("s", "u"), "left_anti").unionByName(fresh)
-
-        return self.merge(updates, replaced, token, base)
+        """Upsert: rows of ``updates`` replace the stored rows with the same key; others stay."""
+        return self.merge(updates, self.replaced, token, base)
 
     def add_rows(self, deltas: DataFrame, sums: list[str], token: str | None, base: Commit | None = None) -> Commit:
         """Merge additive totals: stored and new rows with the same key are summed."""

@@ -6,19 +6,21 @@ delivery mends them.
 
 The stream keeps running totals per claim line and delivery time, so the result does not
 depend on how deliveries are cut into batches. Totals replace their stored rows, which
-makes a replayed batch harmless.
+makes a replayed batch harmless. Accepted and quarantined lines are two views of one stored
+table, so each line is in exactly one of them at any time, and a batch rewrites only the
+parts of the table that hold its claim lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from volumewatch.plans.totals import store_root_for
 from volumewatch.schemas import DIMENSION_KEYS, FACT_CLAIM
-from volumewatch.sources.store import KeyedStore
+from volumewatch.sources.store import ROWS_PER_PART, KeyedStore
 from volumewatch.sources.warehouse import Warehouse, scan_tables
 from volumewatch.streaming.volume import fact_stream
 
@@ -28,8 +30,7 @@ _DELIVERY = T.StructType(
     [FACT_CLAIM["claim_id"], FACT_CLAIM["loaded_at"], T.StructField("rows", T.LongType()),
      T.StructField("missing", T.IntegerType()), T.StructField("line", _LINE)]
 )
-_ACCEPTED = T.StructType([*FACT_CLAIM, T.StructField("deliveries", T.LongType())])
-_QUARANTINED = T.StructType([*_ACCEPTED, T.StructField("problems", T.ArrayType(T.StringType()))])
+_STORED = T.StructType([*_DELIVERY, T.StructField("deliveries", T.LongType()), T.StructField("current", T.BooleanType())])
 
 
 def missing_dimensions(wh: Warehouse) -> DataFrame:
@@ -58,42 +59,46 @@ def deliveries(wh: Warehouse) -> DataFrame:
     )
 
 
-def current_lines(delivered: DataFrame) -> DataFrame:
-    """Each claim line as last delivered, with ``deliveries`` (all its rows) and ``problems``."""
-    latest = F.max(F.struct("loaded_at", "missing", "line")).alias("latest")
-    return (
-        delivered.groupBy("claim_id")
-        .agg(latest, F.sum("rows").alias("deliveries"))
-        .select("claim_id", "latest.loaded_at", "latest.line.*", "deliveries", _problems(F.col("latest.missing")).alias("problems"))
-    )
+def with_current(delivered: DataFrame) -> DataFrame:
+    """Deliveries with the ``deliveries`` (all rows) of their claim line, the latest marked ``current``."""
+    line = Window.partitionBy("claim_id")
+    latest = F.col("loaded_at").eqNullSafe(F.max("loaded_at").over(line))
+    return delivered.withColumns({"deliveries": F.sum("rows").over(line), "current": latest})
 
 
 class Intake:
-    """The stored tables of the intake under one lasting folder."""
+    """The stored claim lines of the intake, and its progress, under one lasting folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rows_per_part: int = ROWS_PER_PART):
         self.root = root
-        self.delivered = KeyedStore(spark, f"{root}/delivered", _DELIVERY, ["claim_id", "loaded_at"])
-        self.accepted = KeyedStore(spark, f"{root}/accepted", _ACCEPTED, ["claim_id"])
-        self.quarantined = KeyedStore(spark, f"{root}/quarantined", _QUARANTINED, ["claim_id"])
+        keys = ["claim_id", "loaded_at"]
+        self.store = KeyedStore(spark, f"{root}/lines", _STORED, keys, rows_per_part, split_by=["claim_id"])
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch's totals, then publish both tables anew from all of them."""
-        self.delivered.replace_rows(batch, str(batch_id))
-        lines = current_lines(self.delivered.read())
-        self.accepted.write(lines.where(F.size("problems") == 0), str(batch_id))
-        self.quarantined.write(lines.where(F.size("problems") > 0), str(batch_id))
+        """Store a batch's totals and decide anew about the claim lines in it."""
+        undecided = batch.withColumns({"deliveries": F.lit(None), "current": F.lit(None)})
+        self.store.merge(undecided, lambda *rows: with_current(self.store.replaced(*rows)), str(batch_id))
+
+    def lines(self) -> DataFrame:
+        """Each claim line as last delivered, with ``deliveries`` and ``problems``."""
+        current = self.store.read().where("current").select("*", "line.*")
+        return current.select(*FACT_CLAIM.fieldNames(), "deliveries", _problems(F.col("missing")).alias("problems"))
+
+    def accepted(self) -> DataFrame:
+        return self.lines().where(F.size("problems") == 0).drop("problems")
+
+    def quarantined(self) -> DataFrame:
+        return self.lines().where(F.size("problems") > 0)
 
     def start(self, fact: DataFrame, wh: Warehouse) -> StreamingQuery:
         """Take in everything delivered so far, from where the last run stopped."""
         writer = deliveries(wh.with_fact(fact)).writeStream.outputMode("update").foreachBatch(self.take)
-        return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(availableNow=True).start()
+        return writer.option("checkpointLocation", f"{self.root}/progress").trigger(availableNow=True).start()
 
     def decisions(self) -> DataFrame:
         """``claim_id, loaded_at, deliveries, accepted, problems`` for every claim line."""
-        none = F.array().cast("array<string>")
-        lines = self.accepted.read().withColumn("problems", none).unionByName(self.quarantined.read())
-        return lines.select("claim_id", "loaded_at", "deliveries", (F.size("problems") == 0).alias("accepted"), "problems")
+        accepted = (F.size("problems") == 0).alias("accepted")
+        return self.lines().select("claim_id", "loaded_at", "deliveries", accepted, "problems")
 
 
 def claim_intake(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from conftest import assert_same
 from pyspark.sql import functions as F
 
@@ -48,3 +49,15 @@ def test_short_series_and_empty_tables_give_no_rows(make_warehouse):
         found = unusual.day_ranges(make_warehouse(lines))
         assert found.columns == ["client", "product", "date_day", "charges", "low", "high", "unusual"]
         assert found.collect() == []
+
+
+def test_percentiles_of_a_long_series_are_those_of_each_year_before():
+    rng = np.random.default_rng(5)
+    charges, active = rng.normal(size=1500), rng.random(1500) < 0.4
+    active[400:800] = False
+    low, high = unusual.usual_charges(charges, active, 56)
+    for day in range(56, 1500):
+        year = slice(max(0, day - 365), day)
+        known = charges[year][active[year]]
+        want = np.quantile(known, unusual.USUAL_SHARES) if len(known) else (0, 0)
+        assert np.allclose((low[day - 56], high[day - 56]), want)

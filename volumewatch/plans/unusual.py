@@ -8,7 +8,12 @@ only for a series that is rarely silent on such days: weekends count apart from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volumewatch.operators import star
@@ -20,6 +25,7 @@ LEARNING_DAYS = 56
 HISTORY_DAYS = 365
 USUAL_SHARES = (0.02, 0.96)  # of the days with lines, those below the range and those not above it
 RARELY_SILENT = 0.05
+_DAYS_AT_ONCE = 1024
 
 
 def daily_charges(wh: Warehouse) -> DataFrame:
@@ -29,13 +35,71 @@ def daily_charges(wh: Warehouse) -> DataFrame:
     return lines.groupBy(*SERIES, "date_day").agg(charges, F.sum("lines_w").alias("lines"))
 
 
-def every_day(daily: DataFrame) -> DataFrame:
-    """``daily`` with a row for each silent day from a series' first line to the latest line of all."""
-    last = daily.agg(F.max("date_day")).first()[0]
-    spans = daily.groupBy(*SERIES).agg(F.min("date_day").alias("first"))
-    days = F.explode(F.sequence("first", F.lit(last).cast("date"))).alias("date_day")
-    silent = spans.select(*SERIES, days, F.lit(0.0).alias("charges"), F.lit(0).cast("bigint").alias("lines"))
-    return daily.unionByName(silent).groupBy(*SERIES, "date_day").agg(F.sum("charges").alias("charges"), F.sum("lines").alias("lines"))
+def every_day(days: np.ndarray, values: np.ndarray, last: int) -> np.ndarray:
+    """``values`` of the numbered ``days``, for each day from the first of them to ``last``; 0 on silent ones."""
+    filled = np.zeros(last - days.min() + 1, values.dtype)
+    filled[days - days.min()] = values
+    return filled
+
+
+def usual_charges(charges: np.ndarray, active: np.ndarray, first: int) -> np.ndarray:
+    """For each day from ``first`` on, the ``USUAL_SHARES`` percentiles of the active days in the year before, or 0."""
+    padded = np.concatenate([np.full(HISTORY_DAYS, np.nan), np.where(active, charges, np.nan)])
+    years = np.lib.stride_tricks.sliding_window_view(padded, HISTORY_DAYS)[first:-1]
+    usual = np.zeros((len(USUAL_SHARES), len(years)))
+    for start in range(0, len(years), _DAYS_AT_ONCE):
+        ordered = np.sort(years[start : start + _DAYS_AT_ONCE], axis=1)  # silent days come last
+        known = HISTORY_DAYS - np.isnan(ordered).sum(axis=1)
+        each = np.arange(len(ordered))
+        for side, share in enumerate(USUAL_SHARES):
+            place = share * np.maximum(known - 1, 0)
+            below, above = np.floor(place), np.ceil(place)
+            lower, higher = ordered[each, below.astype(int)], ordered[each, above.astype(int)]
+            between = np.where(lower == higher, lower, (above - place) * lower + (place - below) * higher)
+            usual[side, start : start + len(ordered)] = np.where(known > 0, np.where(below == above, lower, between), 0.0)
+    return usual
+
+
+def silent_share(active: np.ndarray, alike: np.ndarray) -> np.ndarray:
+    """For each day, the share of silent ones among the days ``alike`` in the year before; NaN without such days."""
+
+    def in_year_before(flags: np.ndarray) -> np.ndarray:
+        upto = np.concatenate([[0], np.cumsum(flags)])[:-1]
+        return upto - np.concatenate([np.zeros(HISTORY_DAYS, int), upto])[: len(upto)]
+
+    days = in_year_before(alike)
+    return np.where(days > 0, in_year_before(alike & ~active) / np.maximum(days, 1), np.nan)
+
+
+def _ranges_up_to(last: dt.date) -> Callable[[tuple[pa.Scalar, ...], pa.Table], pa.Table]:
+    """Turns the days with lines of one series, at most one row a day, into its days with their ranges."""
+
+    def ranges(series: tuple[pa.Scalar, ...], daily: pa.Table) -> pa.Table:
+        final = (last - dt.date(1970, 1, 1)).days
+        days = daily["date_day"].cast(pa.int32()).to_numpy()
+        charges = every_day(days, daily["charges"].to_numpy(), final)
+        active = every_day(days, daily["lines"].to_numpy(), final) > 0
+        numbers = np.arange(days.min(), final + 1, dtype=np.int32)
+        weekend = np.isin((numbers + 4) % 7, (0, 6))  # day 0 was a Thursday
+        silent = np.where(weekend, silent_share(active, weekend), silent_share(active, ~weekend))[LEARNING_DAYS:]
+        low, high = usual_charges(charges, active, LEARNING_DAYS)
+        # Where silence is usual, the range takes in charges of 0.
+        low = np.where(silent >= RARELY_SILENT, np.minimum(low, 0.0), low)
+        high = np.where(silent >= RARELY_SILENT, np.maximum(high, 0.0), high)
+        charges, numbers = charges[LEARNING_DAYS:], numbers[LEARNING_DAYS:]
+        columns = {name: pa.repeat(value, len(numbers)) for name, value in zip(SERIES, series, strict=True)}
+        return pa.table(
+            columns
+            | {
+                "date_day": pa.array(numbers).cast(pa.date32()),
+                "charges": charges,
+                "low": low,
+                "high": high,
+                "unusual": (charges < low) | (charges > high),
+            }
+        )
+
+    return ranges
 
 
 def day_ranges(wh: Warehouse) -> DataFrame:
@@ -43,28 +107,14 @@ def day_ranges(wh: Warehouse) -> DataFrame:
     from eight weeks after its first line on, silent days included.
 
     ``low`` and ``high`` come from the 365 days before. A series without any line in them is
-    expected to stay silent.
+    expected to stay silent. Each series is worked through by itself, as one row a day.
     """
     checkpoint_dir(wh.fact_claim.sparkSession)
     daily = daily_charges(wh).checkpoint()
-    by_day = Window.partitionBy(*SERIES).orderBy("date_day")
-    before = by_day.rowsBetween(-HISTORY_DAYS, -1)
-    active = F.when(F.col("lines") > 0, F.col("charges"))
-    usual = F.percentile(active, list(USUAL_SHARES)).over(before)
-    weekend = F.dayofweek("date_day").isin(1, 7)
-    silent_on = [F.avg(F.when(alike, (F.col("lines") == 0).cast("int"))).over(before) for alike in (weekend, ~weekend)]
-    silent = F.when(weekend, silent_on[0]).otherwise(silent_on[1])
-    learned = every_day(daily).select(
-        "*", usual.alias("usual"), silent.alias("silent"), F.row_number().over(by_day).alias("day_number")
-    )
-    # Where silence is usual, the range takes in charges of 0.
-    zero = F.when(F.col("silent") >= RARELY_SILENT, F.lit(0.0))
-    low, high = (F.coalesce(F.col("usual")[side], F.lit(0.0)) for side in (0, 1))
-    return (
-        learned.where(F.col("day_number") > LEARNING_DAYS)
-        .withColumns({"low": F.least(low, zero), "high": F.greatest(high, zero)})
-        .withColumn("unusual", ~F.col("charges").between(F.col("low"), F.col("high")))
-        .select(*SERIES, "date_day", "charges", "low", "high", "unusual")
+    last = daily.agg(F.max("date_day")).first()[0]
+    return daily.groupBy(*SERIES).applyInArrow(
+        _ranges_up_to(last),
+        "client string, product string, date_day date, charges double, low double, high double, unusual boolean",
     )
 
 

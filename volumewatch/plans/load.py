@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from volumewatch import schemas
 from volumewatch.plans.claim_store import by_received_date
+from volumewatch.plans.common import in_limited_tasks
 from volumewatch.session import checkpoint_dir
 from volumewatch.sources.store import KeyedStore
 from volumewatch.sources.warehouse import Warehouse, scan_tables, table_path
@@ -31,7 +32,8 @@ def column_totals(name: str, table: DataFrame) -> DataFrame:
     """Control totals of a table: one row per column.
 
     Values are counted per column first, so one scan and one aggregation serve the exact
-    distinct counts of all columns and a frequent value travels once per task.
+    distinct counts of all columns and a frequent value travels once per task. A task holds
+    a count for each value among its rows, so it gets a limited number of them.
     """
     cells = []
     for field in table.schema:
@@ -43,7 +45,7 @@ def column_totals(name: str, table: DataFrame) -> DataFrame:
                 F.lit(field.name).alias("column_name"), value.cast("string").alias("value"), number.alias("number")
             )
         )
-    counted = table.select(F.inline(F.array(*cells))).groupBy("column_name", "value").agg(
+    counted = in_limited_tasks(table, *table.columns).select(F.inline(F.array(*cells))).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("number").alias("total")
     )
     found = counted.groupBy("column_name").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from volumewatch.functions import dates, measures
 from volumewatch.operators import periods
-from volumewatch.plans.common import DEFAULT_THRESHOLD, resolve_as_of
+from volumewatch.plans.common import DEFAULT_THRESHOLD, in_limited_tasks, resolve_as_of
 from volumewatch.plans.monthly import trailing_lines
 from volumewatch.sources.warehouse import scan_tables
 
@@ -23,6 +23,22 @@ DRIVERS = {
 }
 
 
+def charges_by_value(lines: DataFrame) -> DataFrame:
+    """``client, product, month_id, attribute, value, charges`` of lines that carry the seven attributes.
+
+    A task holds a sum for each value among its lines, so it gets a limited number of them;
+    the lines of one series and month stay together, as they share most values.
+    """
+    series_month = ["client", "product", "month_id"]
+    values = F.array(*[F.struct(F.lit(name).alias("attribute"), F.col(name).alias("value")) for name in DRIVERS.values()])
+    return (
+        in_limited_tasks(lines, *series_month)
+        .select(*series_month, "charges_w", F.inline(values))
+        .groupBy(*series_month, "attribute", "value")
+        .agg(F.sum("charges_w").cast("decimal(38,2)").alias("charges"))
+    )
+
+
 def alert_drivers(
     spark: SparkSession, location: str, as_of=None, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -51,13 +67,7 @@ def alert_drivers(
         (F.col("charges_mtd") - F.col("charges_prev")).alias("_change"),
     )
 
-    values = F.array(*[F.struct(F.lit(name).alias("attribute"), F.col(name).alias("value")) for name in DRIVERS.values()])
-    by_value = (
-        trailing_lines(wh, day, attributes=DRIVERS)
-        .select("client", "product", "month_id", "charges_w", F.inline(values))
-        .groupBy("client", "product", "month_id", "attribute", "value")
-        .agg(F.sum("charges_w").cast("decimal(38,2)").alias("charges"))
-    )
+    by_value = charges_by_value(trailing_lines(wh, day, attributes=DRIVERS))
 
     def charges(month: str):
         return F.coalesce(F.sum(F.when(F.col("month_id").eqNullSafe(F.col(month)), F.col("charges"))), F.lit(0)).cast("double")

@@ -393,3 +393,29 @@ def test_hashes_seen_by_two_tasks_count_as_seen_twice(spark):
     found = bloom.holds(packed, np.array(hashes, np.uint64))
     assert found[:500].all()
     assert found[500:].sum() < 25
+
+
+def test_hashes_of_one_task_may_come_in_parts(spark):
+    table = spark.createDataFrame([(i,) for i in range(1, 41)], "h bigint").coalesce(1)
+
+    def parts(batches):
+        for batch in batches:
+            hashes = batch["h"].to_numpy().view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            yield hashes
+            yield hashes[:10]
+
+    packed = bloom.seen_twice_in_parts(table, parts, bits=2**20)
+    hashes = np.arange(1, 41, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    assert bloom.holds(packed, hashes).tolist() == [True] * 10 + [False] * 30
+
+
+def test_a_task_merges_few_slices_of_a_filter(spark):
+    table = spark.createDataFrame([(i,) for i in range(100)], "h bigint")
+    spark.sparkContext.setJobGroup("merged-slices", "")
+    try:
+        bloom.seen_twice(table, lambda batch: batch["h"].to_numpy().view(np.uint64), bits=2**24)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("merged-slices") for s in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) == 2**24 // 2**16 // 16

@@ -127,6 +127,34 @@ def test_repeated_passages_of_nul_bytes(spark):
     assert suffix_dedup.drop_repeated_passages(run, 100).first().n_removed == 101
 
 
+def python_steps(node) -> tuple[int, int]:
+    """How many Python steps share a task at the top of a plan, and the most that do anywhere in it."""
+    children = [python_steps(node.children().apply(i)) for i in range(node.children().size())]
+    name = node.nodeName()
+    here = (max if name == "Union" else sum)([c[0] for c in children] or [0])
+    here += "Python" in name or "InArrow" in name
+    return 0 if "Exchange" in name else here, max([here, *(c[1] for c in children)])
+
+
+def test_a_task_needs_one_python_worker_to_cut_passages(spark):
+    # Workers stay after the step that needs them and take over 200 MB each.
+    texts = ["one passage that two documents share " * 3, "one passage that two documents share " * 3, "other", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # large tables are not broadcast
+    try:
+        plan = suffix_dedup.drop_repeated_passages(table, 50)._jdf.queryExecution().executedPlan()
+        assert python_steps(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)[1] == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_texts_hash_as_in_spark(spark):
+    texts = ["", "a", "é" * 5, *("x" * n + "ü" for n in (3, 8, 31, 32, 70))]
+    hashed = spark.createDataFrame([(t,) for t in texts], "text string").select("text", F.xxhash64(F.col("text").cast("binary")).alias("h"))
+    assert all(r.h == suffix_dedup._text_hash(r.text.encode()) for r in hashed.collect())
+
+
 def test_suffix_array_is_sorted():
     rng = random.Random(3)
     for letters in (b"ab", b"abcdef"):

@@ -21,6 +21,7 @@ from volumewatch.llm.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 TOKENS_AT_ONCE = 16_000_000
+_PIECES_AT_ONCE = 1000  # some megabytes of ids at most, which Python and the JVM both hold
 
 
 class OpenWindows:
@@ -138,9 +139,9 @@ def pack_documents(
 
     def rows(doc_ids: list, tokens: list[np.ndarray], first: int):
         pieces = pack([len(t) for t in tokens], size)
-        for at in range(0, len(pieces), 10_000):
+        for at in range(0, len(pieces), _PIECES_AT_ONCE):
             out = []
-            for document, start, length, sequence, offset in pieces[at : at + 10_000]:
+            for document, start, length, sequence, offset in pieces[at : at + _PIECES_AT_ONCE]:
                 ids = tokens[document][start : start + length]
                 out.append(
                     {
